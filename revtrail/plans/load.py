@@ -61,7 +61,7 @@ def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT)
         return spark.createDataFrame([], schemas.LOAD_OUTCOME)
 
     # 1. registration
-    warehouse.append_file_log(ledger.register_files(keyed, s.run_time))
+    warehouse.append_file_log(ledger.register_files(keyed, s.run_time), settled=False)
 
     # 2. parse, stage rows with ids
     parallel = spark.sparkContext.defaultParallelism
@@ -114,23 +114,21 @@ def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT)
         F.when(F.col("parse_ok"), stage_rows).alias("stage_rows"),
         F.when(F.col("parse_ok"), loaded_n).alias("loaded_reviews"),
     ))
-    done = outcome.filter(F.col("outcome") == "loaded").join(
-        keyed.select("file_log_id", "last_write_time"), "file_log_id").select(
+    done = outcome.join(keyed.select("file_log_id", "last_write_time"), "file_log_id").select(
         "file_log_id", "file_name", ts_ntz(s.run_time).alias("processed_date"),
         F.col("last_write_time").alias("received_time"), "status", "enabled")
-    if done.limit(1).count():
-        warehouse.append_file_log(done)
+    warehouse.append_file_log(done, settled=True)
     return outcome
 
 
 def _candidates(warehouse: Warehouse, landing: DataFrame, s: RunSettings):
     """Split json-named files with no completed ledger row into new, resumed and
-    skipped ones. A file whose only ledger rows were written by this same run (same
-    processing time, status 0) is resumed under its id; any other ledger row skips it."""
+    skipped ones. A file whose only ledger rows are unsettled registrations of this same
+    run (same processing time) is resumed under its id; any other ledger row skips it."""
     current = warehouse.file_log()
     pending = ledger.pending_files(landing, current)
-    rows = current.select("file_name", "file_log_id", "processed_date", "status")
-    own = (F.col("processed_date") == ts_ntz(s.run_time)) & (F.col("status") == 0)
+    rows = warehouse.file_log_current().select("file_name", "file_log_id", "processed_date", "settled")
+    own = (F.col("processed_date") == ts_ntz(s.run_time)) & (F.col("settled") == 0)
     by_name = rows.groupBy("file_name").agg(
         F.max("file_log_id").alias("file_log_id"),
         F.min(F.when(own, 1).otherwise(0)).alias("_all_own"),

@@ -37,7 +37,10 @@ FILE_LOG = _s(
     ("enabled", IntegerType()),
 )
 # The stored ledger is append-only; the row with the highest version of an id is current.
-FILE_LOG_VERSIONED = StructType(FILE_LOG.fields + [StructField("version", LongType(), True)])
+# ``settled`` is 0 on a registration and 1 once the load of that id finished (loaded or
+# failed), so a rerun can tell an interrupted load from a finished one.
+FILE_LOG_VERSIONED = StructType(FILE_LOG.fields + [StructField("version", LongType(), True),
+                                                   StructField("settled", IntegerType(), True)])
 
 SCHOOLS = _s(("school_id", LongType()), ("school_name", StringType()))
 

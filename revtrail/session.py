@@ -47,10 +47,18 @@ def has_at_most(df: DataFrame, limit: int) -> bool:
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` to a dimension-like ``small`` side, broadcasting it only when its
-    row count is checked to be within ``limit``; otherwise let the planner shuffle."""
-    if has_at_most(small, limit):
+               limit: int | None = None) -> DataFrame:
+    """Join ``big`` to a dimension-like ``small`` side (ledger, school dimension, the
+    per-school snapshot index).
+
+    By default the side is sized at run time: with adaptive execution on, Spark
+    broadcasts it only when its materialised size is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise keeps a sort-merge
+    join (splitting skewed partitions). When ``limit`` is given - for sides that are
+    already materialised, so counting is cheap - the row count is checked here and the
+    side is broadcast explicitly when within the limit.
+    """
+    if limit is not None and has_at_most(small, limit):
         small = F.broadcast(small)
     return big.join(small, on, how)
 

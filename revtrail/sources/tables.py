@@ -106,7 +106,8 @@ class Warehouse:
         own = self._read_own("file_log", schemas.FILE_LOG_VERSIONED)
         parts = []
         if self.base is not None:
-            parts.append(self.base.file_log().withColumn("version", F.lit(0).cast("bigint")))
+            parts.append(self.base.file_log().withColumn("version", F.lit(0).cast("bigint"))
+                         .withColumn("settled", F.lit(1)))
         if own is not None:
             parts.append(own)
         if not parts:
@@ -116,28 +117,33 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def file_log(self) -> DataFrame:
-        """The current ledger: the highest version of each file id."""
+    def file_log_current(self) -> DataFrame:
+        """The highest version of each file id, with its ``settled`` flag."""
         w = Window.partitionBy("file_log_id").orderBy(F.col("version").desc())
         return (
             self.file_log_versions()
             .withColumn("_rn", F.row_number().over(w))
             .filter("_rn = 1")
-            .select(*schemas.FILE_LOG_COLUMNS)
+            .select(*schemas.FILE_LOG_COLUMNS, "settled")
         )
 
+    def file_log(self) -> DataFrame:
+        """The current ledger: the highest version of each file id."""
+        return self.file_log_current().select(*schemas.FILE_LOG_COLUMNS)
+
     def owned_file_ids(self) -> DataFrame:
         own = self._read_own("file_log", schemas.FILE_LOG_VERSIONED)
         if own is None:
             return self.spark.createDataFrame([], "file_log_id bigint")
         return own.select("file_log_id").distinct()
 
-    def append_file_log(self, rows: DataFrame) -> None:
+    def append_file_log(self, rows: DataFrame, settled: bool = True) -> None:
         """Append ledger versions; ``rows`` carries the six ledger columns."""
         current = self.file_log_versions().agg(F.max("version")).collect()[0][0]
         version = (current or 0) + 1
         (rows.select(*schemas.FILE_LOG_COLUMNS)
          .withColumn("version", F.lit(version).cast("bigint"))
+         .withColumn("settled", F.lit(1 if settled else 0))
          .coalesce(1)
          .write.mode("append").parquet(self.path("file_log")))
 
@@ -214,18 +220,25 @@ class Warehouse:
     def write_rejects(self, df: DataFrame, file_ids: list[int]) -> None:
         self._overwrite_partitions(df.select(*[f.name for f in schemas.REJECTS.fields]), "rejects", file_ids)
 
+    def base_stage_max(self) -> int:
+        """Largest stage id in the base history, read once and kept in a tiny table."""
+        p = self.path("base_stage_max")
+        if _exists(self.spark, p):
+            return int(self.spark.read.parquet(p).collect()[0][0])
+        top = 0
+        if self.base is not None:
+            top = int(self.base.reviews_log().agg(F.max("stage_id")).collect()[0][0] or 0)
+        self.spark.createDataFrame([(top,)], "stage_id bigint").coalesce(1).write.mode("overwrite").parquet(p)
+        return top
+
     def last_stage_id(self, excluding: list[int]) -> int:
-        """Largest stage id of files other than ``excluding`` (stage and history)."""
-        cands = [self.stage().select("file_log_id", "stage_id"),
-                 self.reviews_log().select("file_log_id", "stage_id")]
-        top = None
-        for df in cands:
-            if excluding:
-                df = df.filter(~F.col("file_log_id").isin(excluding))
-            v = df.agg(F.max("stage_id")).collect()[0][0]
-            if v is not None and (top is None or v > top):
-                top = v
-        return int(top or 0)
+        """Largest stage id outside the files in ``excluding`` (base history and the
+        warehouse's own stage rows), so a rerun of a batch numbers it the same way."""
+        own = self.stage().select("file_log_id", "stage_id")
+        if excluding:
+            own = own.filter(~F.col("file_log_id").isin(excluding))
+        top = own.agg(F.max("stage_id")).collect()[0][0]
+        return max(int(top or 0), self.base_stage_max())
 
     # -- quarantine and report tables -------------------------------------------------
     def quarantine(self) -> DataFrame:
