@@ -238,3 +238,10 @@ def sample_stage(spark: SparkSession, tables_dir: str, table: str = "reviews_log
 
 def scan_table(spark: SparkSession, tables_dir: str, name: str = "file_log") -> DataFrame:
     return _scan(SourceTables(spark, tables_dir), name)
+
+
+def partial_scrape_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revtrail.operators.scrape_quality import partial_scrape_classifier as _classify
+
+    t = SourceTables(spark, tables_dir)
+    return _classify(t.file_log(), t.reviews_log())
