@@ -41,16 +41,23 @@ def change_events(scope: Scope, pos: DataFrame | None = None) -> DataFrame:
     """Every change between adjacent snapshots, ungated, plus the baselines.
 
     Columns: school_id, idx (position of the later snapshot), review_id, kind
-    ('baseline', 'added' or 'deleted').
+    ('baseline', 'added' or 'deleted'). One pass: each present review emits up to
+    three events - baseline at the first snapshot, added when absent just before,
+    deleted (at the next snapshot) when absent just after.
     """
     pos = positioned(scope) if pos is None else pos
-    base = pos.filter(F.col("idx") == 1).select("school_id", "idx", "review_id", F.lit(_BASE).alias("kind"))
-    added = pos.filter((F.col("idx") > 1) & (F.col("prev_idx").isNull() | (F.col("prev_idx") < F.col("idx") - 1)))
-    added = added.select("school_id", "idx", "review_id", F.lit(_ADDED).alias("kind"))
-    deleted = pos.filter((F.col("idx") < F.col("n_snapshots"))
-                         & (F.col("next_idx").isNull() | (F.col("next_idx") > F.col("idx") + 1)))
-    deleted = deleted.select("school_id", (F.col("idx") + 1).alias("idx"), "review_id", F.lit(_DELETED).alias("kind"))
-    return base.unionByName(added).unionByName(deleted)
+    idx, prev, nxt, n = F.col("idx"), F.col("prev_idx"), F.col("next_idx"), F.col("n_snapshots")
+
+    def event(at, kind):
+        return F.struct(at.alias("idx"), F.lit(kind).alias("kind"))
+
+    events = F.array_compact(F.array(
+        F.when(idx == 1, event(idx, _BASE)),
+        F.when((idx > 1) & (prev.isNull() | (prev < idx - 1)), event(idx, _ADDED)),
+        F.when((idx < n) & (nxt.isNull() | (nxt > idx + 1)), event(idx + 1, _DELETED)),
+    ))
+    return (pos.select("school_id", "review_id", F.explode(events).alias("e"))
+               .select("school_id", F.col("e.idx").alias("idx"), "review_id", F.col("e.kind").alias("kind")))
 
 
 def with_pairs(events: DataFrame, scope: Scope) -> DataFrame:

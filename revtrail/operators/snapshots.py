@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,13 +80,19 @@ def label_report(index: DataFrame, schools: DataFrame, eligible: DataFrame) -> D
 class Scope:
     """The history in the report window, with its presence table and snapshot index.
 
-    Built once per report and shared by every derived result so that the history is
-    scanned and shuffled once.
+    Built once per report and shared by every derived result. The presence table and
+    the index are persisted (memory, spilling to disk) so that the history is scanned
+    and shuffled once however many results derive from them; a lost executor's
+    partitions are recomputed from lineage.
     """
 
     def __init__(self, file_log: DataFrame, reviews_log: DataFrame, as_of: dt.datetime,
-                 window_months: int = 12):
+                 window_months: int = 12, persist: bool = True):
         self.eligible = eligible_snapshots(file_log, as_of, window_months)
         self.history = reviews_in_scope(reviews_log, self.eligible)
         self.present = presence(self.history.select("school_id", "file_log_id", "review_id"))
+        if persist:
+            self.present = self.present.persist(StorageLevel.MEMORY_AND_DISK)
         self.index = snapshot_index(self.present)
+        if persist:
+            self.index = self.index.persist(StorageLevel.MEMORY_AND_DISK)
