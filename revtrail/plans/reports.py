@@ -144,18 +144,30 @@ def volume_gate(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT)
     return ledger.volume_gate(t.file_log(), t.reviews_log(), s.min_reviews)
 
 
+def _write_flags(spark: SparkSession, tables_dir: str, repair) -> DataFrame:
+    """Apply a ledger repair and write the flags back as a new ledger version.
+
+    The repaired rows are checkpointed before the ledger they derive from is appended
+    to; the returned frame is the ledger as now stored."""
+    from revtrail.plans.load import _warehouse
+    from revtrail.session import cut_lineage
+
+    wh = _warehouse(spark, tables_dir, "flags")
+    fixed = cut_lineage(repair(wh.file_log(), wh.reviews_log()))
+    wh.append_file_log(fixed)
+    return wh.file_log()
+
+
 def enable_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger.enable_completed(SourceTables(spark, tables_dir).file_log())
+    return _write_flags(spark, tables_dir, lambda fl, rl: ledger.enable_completed(fl))
 
 
 def disable_low_volume(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
-    t = SourceTables(spark, tables_dir)
-    return ledger.disable_low_volume(t.file_log(), t.reviews_log(), s.min_reviews)
+    return _write_flags(spark, tables_dir, lambda fl, rl: ledger.disable_low_volume(fl, rl, s.min_reviews))
 
 
 def repair_ledger_flags(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
-    t = SourceTables(spark, tables_dir)
-    return ledger.repair_ledger_flags(t.file_log(), t.reviews_log(), s.min_reviews)
+    return _write_flags(spark, tables_dir, lambda fl, rl: ledger.repair_ledger_flags(fl, rl, s.min_reviews))
 
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -246,7 +246,10 @@ class Warehouse:
         return own if own is not None else self._empty(schemas.QUARANTINE)
 
     def append_quarantine(self, df: DataFrame) -> None:
-        df.select(*[f.name for f in schemas.QUARANTINE.fields]).coalesce(1).write.mode("append").parquet(
+        """Keep newly found unreadable files; a file already kept is not added again.
+        ``df`` must not derive from the quarantine table itself."""
+        new = df.join(self.quarantine().select("file_name", "size_bytes"), ["file_name", "size_bytes"], "left_anti")
+        new.select(*[f.name for f in schemas.QUARANTINE.fields]).coalesce(1).write.mode("append").parquet(
             self.path("quarantine"))
 
     def replace_table(self, df: DataFrame, name: str) -> int:

@@ -88,3 +88,14 @@ def test_full_mode_balances(spark):
         if r.school_id in prev:
             assert prev[r.school_id] + n(r.added_review_ids) - n(r.deleted_review_ids) == r.total_reviews
         prev[r.school_id] = r.total_reviews
+
+
+def test_flag_repairs_are_written_back(spark):
+    """The repaired ledger returned is the ledger as stored, and only flags change."""
+    from revtrail.plans import report_sql
+    from tests.conftest import sql_rows
+    d = tables_dir("sf0.01")
+    for job, sql in [(reports.enable_completed, report_sql.ENABLE_COMPLETED_SQL),
+                     (reports.disable_low_volume, report_sql.DISABLE_LOW_VOLUME_SQL),
+                     (reports.repair_ledger_flags, report_sql.REPAIR_LEDGER_FLAGS_SQL)]:
+        assert_same(job(spark, d), d, sql)
