@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from revtrail.functions.columns import id_list, number_rows
 from revtrail.operators.snapshots import Scope
-from revtrail.session import join_small
+from revtrail.session import BROADCAST_ROW_LIMIT, join_small
 
 _ADDED, _DELETED, _BASE = "added", "deleted", "baseline"
 
@@ -31,7 +31,7 @@ def positioned(scope: Scope) -> DataFrame:
     """Present reviews with their snapshot position and neighbouring positions."""
     idx = scope.index.select("school_id", "file_log_id", "idx", "n_snapshots")
     p = join_small(scope.present.select("school_id", "file_log_id", "review_id"), idx,
-                   ["school_id", "file_log_id"])
+                   ["school_id", "file_log_id"], limit=BROADCAST_ROW_LIMIT)
     w = Window.partitionBy("school_id", "review_id").orderBy("idx")
     return (p.withColumn("prev_idx", F.lag("idx").over(w))
              .withColumn("next_idx", F.lead("idx").over(w)))
@@ -63,7 +63,7 @@ def change_events(scope: Scope, pos: DataFrame | None = None) -> DataFrame:
 def with_pairs(events: DataFrame, scope: Scope) -> DataFrame:
     """Attach the later and earlier file ids and the two id counts to events."""
     idx = scope.index.select("school_id", "idx", "file_log_id", "prev_file_log_id", "n_ids", "prev_n_ids")
-    return join_small(events, idx, ["school_id", "idx"])
+    return join_small(events, idx, ["school_id", "idx"], limit=BROADCAST_ROW_LIMIT)
 
 
 def gate(events: DataFrame) -> DataFrame:
@@ -153,8 +153,10 @@ def missing_reviews(scope: Scope, drops: DataFrame | None = None) -> DataFrame:
         firsts, ["school_id", "file_log_id"], "left_semi",
     )
     joined = lost.join(text, ["school_id", "file_log_id", "review_id"])
-    # Stored copies of a review within one file are identical; keep one.
-    w = Window.partitionBy("difference_id", "review_id").orderBy("stage_id")
+    # Stored copies of a review within one file are identical; keep one. A file is the
+    # earlier side of at most one drop per school, so the join key identifies the row
+    # and the dedup reuses the join's partitioning.
+    w = Window.partitionBy("school_id", "file_log_id", "review_id").orderBy("stage_id")
     return (joined.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
             .select("difference_id", "school_id", "review_id", "review", "rate_curriculum",
                     "rate_instructors", "rate_job_assistance", "rate_overall_experience"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revtrail.operators.changes import positioned
 from revtrail.operators.snapshots import Scope
-from revtrail.session import join_small
+from revtrail.session import BROADCAST_ROW_LIMIT, join_small
 
 # Review columns compared between snapshots, in the order changes are named.
 EDITABLE_COLUMNS = ["review_title", "reviewer_name", "review", "response", "rate_curriculum",
@@ -36,13 +36,17 @@ def review_presence_spans(scope: Scope) -> DataFrame:
 
 
 def review_edits(scope: Scope) -> DataFrame:
-    """Reviews whose text or ratings changed between adjacent snapshots of a school."""
+    """Reviews whose text or ratings changed between adjacent snapshots of a school.
+
+    One shuffle: rows are partitioned by (school, review) and ordered by snapshot
+    position; stored copies within a file are dropped in the same window.
+    """
     idx = scope.index.select("school_id", "file_log_id", "idx")
     rows = scope.history.select("school_id", "file_log_id", "review_id", "stage_id", *EDITABLE_COLUMNS)
-    w1 = Window.partitionBy("school_id", "file_log_id", "review_id").orderBy("stage_id")
-    rows = rows.withColumn("_rn", F.row_number().over(w1)).filter("_rn = 1").drop("_rn", "stage_id")
-    rows = join_small(rows, idx, ["school_id", "file_log_id"])
-    w = Window.partitionBy("school_id", "review_id").orderBy("idx")
+    rows = join_small(rows, idx, ["school_id", "file_log_id"], limit=BROADCAST_ROW_LIMIT)
+    w = Window.partitionBy("school_id", "review_id").orderBy("idx", "stage_id")
+    rows = rows.withColumn("_copy", F.coalesce(F.lag("idx").over(w) == F.col("idx"), F.lit(False)))
+    rows = rows.filter(~F.col("_copy")).drop("_copy")
     for c in ["idx", "file_log_id", *EDITABLE_COLUMNS]:
         rows = rows.withColumn(f"_prev_{c}", F.lag(c).over(w))
     rows = rows.filter(F.col("_prev_idx") == F.col("idx") - 1)
@@ -74,7 +78,7 @@ def school_activity_summary(scope: Scope, schools: DataFrame) -> DataFrame:
 def last_snapshot_rows(scope: Scope) -> DataFrame:
     """History rows of each school's last snapshot in the window."""
     last = scope.index.filter(F.col("idx") == F.col("n_snapshots")).select("school_id", "file_log_id")
-    return join_small(scope.history, last, ["school_id", "file_log_id"], "left_semi")
+    return join_small(scope.history, last, ["school_id", "file_log_id"], "left_semi", limit=BROADCAST_ROW_LIMIT)
 
 
 def deleted_rating_profile(missing: DataFrame, scope: Scope) -> DataFrame:

@@ -169,7 +169,10 @@ def run_retry(warehouse: Warehouse, landing: DataFrame, s: RunSettings = DEFAULT
     stuck = by_name.filter(F.col("_best") == 0).drop("_best")
     keyed = cut_lineage(landing.join(stuck, "file_name"))
     outcome = load_files(warehouse, keyed, s)
-    after = warehouse.reviews_log().groupBy("file_log_id").agg(F.count(F.lit(1)).cast("bigint").alias("_n"))
+    ids = [int(r[0]) for r in outcome.select("file_log_id").collect()]  # one per retried file
+    # the literal id list reaches the scans: partitions and row groups are pruned
+    after = (warehouse.reviews_log().filter(F.col("file_log_id").isin(ids))
+             .groupBy("file_log_id").agg(F.count(F.lit(1)).cast("bigint").alias("_n")))
     res = outcome.join(after, "file_log_id", "left")
     return cut_lineage(res.select("file_name", "file_log_id", "outcome", "status", "enabled",
                                   F.coalesce("_n", F.lit(0)).cast("bigint").alias("loaded_reviews")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Largest number of rows a dimension-like side may have to be broadcast. Sides such
 # as the ledger (one row per snapshot file) or the per-school snapshot index (one row
 # per school and file) stay far below this; above it the join falls back to a shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -183,14 +183,17 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def _overwrite_partitions(self, df: DataFrame, name: str, file_ids: list[int]) -> None:
+    def _overwrite_partitions(self, df: DataFrame, name: str, file_ids: list[int],
+                              spread: list[str] | None = None) -> None:
         """Replace the partitions of ``file_ids`` in a table partitioned by file id.
 
         Ids with rows are replaced by Spark's dynamic partition overwrite; ids with no
         rows this time get an empty static overwrite of their partition, so that a
-        retried file never keeps rows from an earlier attempt.
+        retried file never keeps rows from an earlier attempt. Rows are spread over
+        write tasks by ``spread`` as well as the file id, so one large snapshot is
+        written by many tasks rather than one.
         """
-        (df.repartition("file_log_id")
+        (df.repartition("file_log_id", *(spread or []))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_log_id")
@@ -203,7 +206,8 @@ class Warehouse:
                 self._empty(schema).write.mode("overwrite").parquet(part)
 
     def write_reviews(self, df: DataFrame, file_ids: list[int]) -> None:
-        self._overwrite_partitions(df.select(*schemas.REVIEWS_LOG_COLUMNS), "reviews_log", file_ids)
+        self._overwrite_partitions(df.select(*schemas.REVIEWS_LOG_COLUMNS), "reviews_log", file_ids,
+                                   spread=["stage_id"])
 
     # -- stage and rejects -----------------------------------------------------------
     def stage(self) -> DataFrame:
@@ -211,7 +215,8 @@ class Warehouse:
         return own if own is not None else self._empty(schemas.STAGE)
 
     def write_stage(self, df: DataFrame, file_ids: list[int]) -> None:
-        self._overwrite_partitions(df.select(*[f.name for f in schemas.STAGE.fields]), "stage", file_ids)
+        self._overwrite_partitions(df.select(*[f.name for f in schemas.STAGE.fields]), "stage", file_ids,
+                                   spread=["stage_id"])
 
     def rejects(self) -> DataFrame:
         own = self._read_own("rejects", schemas.REJECTS)
