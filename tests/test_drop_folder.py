@@ -136,3 +136,23 @@ def test_preview_snapshot(spark):
     rows = drop_folder.preview_snapshot(spark, d).collect()
     assert rows and all(r.school_name.upper().rstrip(" ") == rows[0].school_name.upper().rstrip(" ") for r in rows)
     assert all(r.url is None or len(r.url) <= 200 for r in rows)
+
+
+LANDING_CHECKED = {
+    "read_snapshots": "READ_SNAPSHOTS_SQL",
+    "corrupt_files": "CORRUPT_FILES_SQL",
+    "named_stage_rows": "NAMED_STAGE_ROWS_SQL",
+    "resolve_school_ids": "RESOLVE_SCHOOL_IDS_SQL",
+    "school_name_variants": "SCHOOL_NAME_VARIANTS_SQL",
+    "conform_table": "CONFORM_TABLE_SQL",
+    "upsert_schools": "UPSERT_SCHOOLS_SQL",
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(LANDING_CHECKED))
+def test_drop_folder_job_matches_reference_sql(spark, name, folder):
+    from revtrail.sources import landing_sql
+    from tests.conftest import assert_same
+    d = tables_dir(folder)
+    assert_same(getattr(drop_folder, name)(spark, d), d, getattr(landing_sql, LANDING_CHECKED[name]))
