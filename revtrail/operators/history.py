@@ -91,3 +91,25 @@ def deleted_rating_profile(missing: DataFrame, scope: Scope) -> DataFrame:
         F.avg("rate_overall_experience").alias("kept_avg_overall"))
     return lost.join(kept, "school_id", "left").select(
         "school_id", "lost_reviews", "lost_avg_overall", "kept_avg_overall")
+
+
+def school_snapshot_gaps(scope: Scope) -> DataFrame:
+    """Eligible files that fall between two consecutive snapshots of a school but hold
+    none of its rows (a rejected or missing page). The report compares the two
+    snapshots around such a gap directly, so these are worth knowing.
+
+    Files are ranked once (a ledger-sized window); each pair of consecutive snapshots
+    expands to the ranks strictly between its two files and joins back on rank, so
+    no range join is needed.
+    """
+    ranked = scope.eligible.select("file_log_id").withColumn(
+        "rank", F.row_number().over(Window.orderBy("file_log_id")))
+    pairs = scope.index.filter(F.col("idx") > 1).select("school_id", "prev_file_log_id", "file_log_id")
+    prev_rank = ranked.select(F.col("file_log_id").alias("prev_file_log_id"), F.col("rank").alias("_rp"))
+    this_rank = ranked.select("file_log_id", F.col("rank").alias("_rc"))
+    pairs = join_small(join_small(pairs, prev_rank, "prev_file_log_id"), this_rank, "file_log_id")
+    gaps = pairs.filter(F.col("_rc") - F.col("_rp") > 1).select(
+        "school_id", "prev_file_log_id", F.col("file_log_id").alias("next_file_log_id"),
+        F.explode(F.sequence(F.col("_rp") + 1, F.col("_rc") - 1)).alias("rank"))
+    return join_small(gaps, ranked, "rank").select("school_id", "file_log_id", "prev_file_log_id",
+                                                   "next_file_log_id")

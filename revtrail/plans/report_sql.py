@@ -200,6 +200,11 @@ WHERE len(list_filter([
     c.rate_overall_experience IS DISTINCT FROM p.rate_overall_experience], lambda x: x)) > 0
 """
 
+SCHOOL_SNAPSHOT_GAPS_SQL = SNAPSHOT_PRELUDE + """
+SELECT p.school_id, e.file_log_id, p.prev_file_log_id, p.file_log_id AS next_file_log_id
+FROM pairs p JOIN elig e ON e.file_log_id > p.prev_file_log_id AND e.file_log_id < p.file_log_id
+"""
+
 SCHOOL_ACTIVITY_SUMMARY_SQL = SNAPSHOT_PRELUDE + """
 SELECT s.school_id, sc.school_name, min(s.file_log_id) AS first_file_log_id, max(s.file_log_id) AS last_file_log_id,
        count(*) AS snapshots,

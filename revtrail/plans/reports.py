@@ -114,6 +114,10 @@ def review_edits(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT)
     return history.review_edits(_scope(SourceTables(spark, tables_dir), s))
 
 
+def school_snapshot_gaps(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    return history.school_snapshot_gaps(_scope(SourceTables(spark, tables_dir), s))
+
+
 def school_activity_summary(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
     t = SourceTables(spark, tables_dir)
     return history.school_activity_summary(_scope(t, s), t.schools())

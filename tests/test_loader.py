@@ -6,6 +6,7 @@ import dataclasses
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from revtrail.operators import ledger
@@ -162,3 +163,47 @@ def test_ids_continue_after_existing(spark):
     assert hist == {1: (101, 7), 2: (101, 8)}
     stage_ids = sorted(r.stage_id for r in wh.stage().collect())
     assert stage_ids == [1, 2]
+
+
+WRITES = ["append_file_log", "append_schools", "write_reviews", "write_stage", "write_rejects"]
+
+
+class _Stop(Exception):
+    pass
+
+
+def _stopping_after(wh, k):
+    """Make the warehouse raise right after its k-th write (1-based)."""
+    done = {"n": 0}
+    for name in WRITES:
+        orig = getattr(wh, name)
+
+        def wrapped(*a, _orig=orig, **kw):
+            _orig(*a, **kw)
+            done["n"] += 1
+            if done["n"] == k:
+                raise _Stop()
+        setattr(wh, name, wrapped)
+
+
+@pytest.mark.parametrize("stop_after", [1, 2, 3, 4, 5, 6])
+def test_stop_after_any_write_then_rerun(spark, stop_after):
+    files = [("/drop/a.json", 0, snapshot([page("Alpha", [1, 2, 3]), page("Beta", [4]), page(None, [9])])),
+             ("/drop/b.json", 5, snapshot([page("alpha", [1, 3]), page("Gamma", [7, 8]), page("Gamma", [8])])),
+             ("/drop/c.json", 9, '{"rows": [')]
+    folder = write_tables(spark, files)
+    clean = _wh(spark, folder)
+    run_ingest(clean, clean.landing_files(), SMALL).collect()
+
+    broken = _wh(spark, folder)
+    _stopping_after(broken, stop_after)
+    with pytest.raises(_Stop):
+        run_ingest(broken, broken.landing_files(), SMALL).collect()
+    rerun = Warehouse(spark, broken.root, broken.base)
+    run_ingest(rerun, rerun.landing_files(), SMALL).collect()
+
+    def snap(wh):
+        return (sorted(map(tuple, wh.file_log().collect())), sorted(map(tuple, wh.schools().collect())),
+                sorted(map(tuple, wh.reviews_log().collect())), sorted(map(tuple, wh.stage().collect())),
+                sorted(map(tuple, wh.rejects().collect())))
+    assert snap(rerun) == snap(clean)
