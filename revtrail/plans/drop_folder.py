@@ -171,7 +171,7 @@ def stage_snapshots(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAU
 
 def _loaded(spark: SparkSession, tables_dir: str, purpose: str, s: RunSettings):
     wh = _warehouse(spark, tables_dir, purpose)
-    outcome = load_files(wh, _new_files(spark, tables_dir), s)
+    outcome = load_files(wh, _new_files(spark, tables_dir).drop("content"), s, landing=wh.landing_files())
     return wh, outcome
 
 

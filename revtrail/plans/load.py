@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,14 +49,20 @@ def _ordered_pages(parsed: DataFrame, last_stage_id: int, blurb_length: int) ->
                             .cast("bigint")).drop("_offset")
 
 
-def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT) -> DataFrame:
+def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT,
+               landing: DataFrame | None = None) -> DataFrame:
     """Load landing rows that already carry their ``file_log_id``.
 
+    ``keyed`` names the files and their ids; their content is read from ``landing``
+    (by default from ``keyed`` itself). Only the keys are checkpointed - they derive
+    from the ledger this load appends to - so file contents are not copied.
+
     Returns one outcome row per file: file_name, file_log_id, outcome ('loaded' or
     'failed'), status, enabled, stage_rows and loaded_reviews.
     """
     spark = warehouse.spark
-    keyed = cut_lineage(keyed.select("file_name", "last_write_time", "size_bytes", "content", "file_log_id"))
+    source = keyed if landing is None else landing
+    keyed = cut_lineage(keyed.select("file_name", "last_write_time", "size_bytes", "file_log_id"))
     ids = [int(r[0]) for r in keyed.select("file_log_id").collect()]  # one id per file in the batch
     if not ids:
         return spark.createDataFrame([], schemas.LOAD_OUTCOME)
@@ -63,9 +70,10 @@ def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT)
     # 1. registration
     warehouse.append_file_log(ledger.register_files(keyed, s.run_time), settled=False)
 
-    # 2. parse, stage rows with ids
+    # 2. parse (persisted: it feeds the stage rows and the per-file outcome), stage rows
     parallel = spark.sparkContext.defaultParallelism
-    parsed = cut_lineage(drop.parse_documents(keyed, partitions=min(len(ids), parallel)))
+    files = join_small(source.select("file_name", "content"), keyed, "file_name", "inner", limit=100_000)
+    parsed = drop.parse_documents(files, partitions=min(len(ids), parallel)).persist(StorageLevel.MEMORY_AND_DISK)
     last_stage = warehouse.last_stage_id(excluding=ids)
     pages = cut_lineage(_ordered_pages(parsed, last_stage, s.blurb_length))
 
@@ -118,6 +126,7 @@ def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT)
         "file_log_id", "file_name", ts_ntz(s.run_time).alias("processed_date"),
         F.col("last_write_time").alias("received_time"), "status", "enabled")
     warehouse.append_file_log(done, settled=True)
+    parsed.unpersist()
     return outcome
 
 
@@ -149,9 +158,9 @@ def run_ingest(warehouse: Warehouse, landing: DataFrame, s: RunSettings = DEFAUL
     Returns one row per candidate with its outcome ('loaded', 'failed' or 'skipped').
     """
     keyed, skipped = _candidates(warehouse, landing, s)
-    keyed = cut_lineage(keyed)
+    keyed = cut_lineage(keyed.select("file_name", "last_write_time", "size_bytes", "file_log_id"))
     skipped = cut_lineage(skipped)
-    outcome = load_files(warehouse, keyed, s)
+    outcome = load_files(warehouse, keyed, s, landing=landing)
     skipped_rows = skipped.select(
         "file_name", F.lit(None).cast("bigint").alias("file_log_id"), F.lit("skipped").alias("outcome"),
         F.lit(None).cast("int").alias("status"), F.lit(None).cast("int").alias("enabled"),
@@ -167,8 +176,8 @@ def run_retry(warehouse: Warehouse, landing: DataFrame, s: RunSettings = DEFAULT
         F.max("file_log_id").alias("file_log_id"),
         F.max("status").alias("_best"))
     stuck = by_name.filter(F.col("_best") == 0).drop("_best")
-    keyed = cut_lineage(landing.join(stuck, "file_name"))
-    outcome = load_files(warehouse, keyed, s)
+    keyed = cut_lineage(landing.drop("content").join(stuck, "file_name"))
+    outcome = load_files(warehouse, keyed, s, landing=landing)
     ids = [int(r[0]) for r in outcome.select("file_log_id").collect()]  # one per retried file
     # the literal id list reaches the scans: partitions and row groups are pruned
     after = (warehouse.reviews_log().filter(F.col("file_log_id").isin(ids))
@@ -194,8 +203,9 @@ def load_snapshots(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAUL
     wh = _warehouse(spark, tables_dir, "load")
     current = wh.file_log()
     new = ledger.unregistered(wh.landing_files(), current)
-    keyed = new.join(ledger.assign_keys(new, current).select("file_name", "file_log_id"), "file_name")
-    return load_files(wh, keyed, s)
+    keyed = new.drop("content").join(ledger.assign_keys(new, current).select("file_name", "file_log_id"),
+                                     "file_name")
+    return load_files(wh, keyed, s, landing=wh.landing_files())
 
 
 def retry_failed_loads(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
