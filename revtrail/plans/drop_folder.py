@@ -20,7 +20,7 @@ from revtrail.plans.load import _ordered_pages, _warehouse, load_files
 from revtrail.session import cut_lineage, join_small
 from revtrail.settings import DEFAULT, RunSettings
 from revtrail.sources import landing as drop
-from revtrail.sources.tables import SourceTables
+from revtrail.sources.tables import SourceTables, new_token
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +144,9 @@ def enforce_review_keys(spark: SparkSession, tables_dir: str, s: RunSettings = D
     rejects = verdicts.filter(~F.col("accepted")).select(
         "file_log_id", F.lit(None).cast("bigint").alias("stage_id"), "position", "reason")
     ids = [int(r[0]) for r in verdicts.select("file_log_id").distinct().collect()]
-    wh.write_rejects(rejects, ids)
+    attempt = new_token()
+    wh.write_rejects(rejects, attempt)
+    wh.commit_attempt(ids, attempt)
     return verdicts.select("file_name", "position", "records", "accepted", "reason")
 
 
@@ -165,7 +167,9 @@ def stage_snapshots(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAU
     parsed = drop.parse_documents(keyed, spark.sparkContext.defaultParallelism)
     pages = cut_lineage(_ordered_pages(parsed, wh.last_stage_id(excluding=ids), s.blurb_length)
                         .withColumn("loaded_reviews", F.lit(0).cast("bigint")))
-    wh.write_stage(pages, ids)
+    attempt = new_token()
+    wh.write_stage(pages, attempt)
+    wh.commit_attempt(ids, attempt)
     return wh.stage().select(*[f.name for f in schemas.STAGE.fields])
 
 

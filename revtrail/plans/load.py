@@ -5,8 +5,9 @@ point followed by a rerun leaves the same tables as a clean run:
 
 1. append ledger rows with status 0 (the registration);
 2. append unseen schools (anti-joined, so a repeat inserts nothing);
-3. overwrite the batch's history, stage and rejects partitions;
-4. append ledger rows with status 1 and the volume-gate flag (the commit).
+3. append the batch's history, stage and rejects rows under a new load attempt, then
+   commit the attempt, which makes them the current rows of those file ids;
+4. append ledger rows with status 1 and the volume-gate flag (the completion).
 
 Every frame derived from a table is checkpointed into the shared checkpoint folder
 before that table is written, which also cuts lineage so a lost executor does not
@@ -29,7 +30,7 @@ from revtrail.operators.review_keys import enforce_review_keys
 from revtrail.session import cut_lineage, fresh_run_dir, join_small
 from revtrail.settings import DEFAULT, RunSettings
 from revtrail.sources import landing as drop
-from revtrail.sources.tables import SourceTables, Warehouse
+from revtrail.sources.tables import SourceTables, Warehouse, new_token
 
 
 def _ordered_pages(parsed: DataFrame, last_stage_id: int, blurb_length: int) -> DataFrame:
@@ -94,19 +95,22 @@ def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT,
     verdicts = cut_lineage(enforce_review_keys(records, ["file_log_id", "school_id"]))
     accepted = verdicts.filter("accepted").select("file_log_id", "position")
     history = join_small(records, accepted, ["file_log_id", "position"], "left_semi")
-    warehouse.write_reviews(history.select(*schemas.REVIEWS_LOG_COLUMNS), ids)
+    attempt = new_token()
+    warehouse.write_reviews(history.select(*schemas.REVIEWS_LOG_COLUMNS), attempt)
 
     loaded = (verdicts.filter("accepted").select("file_log_id", "position", F.col("records").alias("loaded_reviews")))
     stage = pages.join(loaded, ["file_log_id", "position"], "left").withColumn(
         "loaded_reviews", F.coalesce("loaded_reviews", F.lit(0)).cast("bigint"))
-    warehouse.write_stage(stage, ids)
+    warehouse.write_stage(stage, attempt)
 
     too_long = named.filter(F.char_length("school_name") > s.max_name_length).select(
         "file_log_id", "stage_id", "position", F.lit("name_too_long").alias("reason"))
     key_rejects = verdicts.filter(~F.col("accepted")).join(
         pages.select("file_log_id", "position", "stage_id"), ["file_log_id", "position"]).select(
         "file_log_id", "stage_id", "position", "reason")
-    warehouse.write_rejects(too_long.unionByName(key_rejects), ids)
+    warehouse.write_rejects(too_long.unionByName(key_rejects), attempt)
+    # the batch's rows become current for its file ids only now
+    warehouse.commit_attempt(ids, attempt)
 
     # 6. completion and volume gate (the commit)
     per_file = stage.groupBy("file_log_id").agg(F.sum("loaded_reviews").alias("_loaded"))

@@ -165,7 +165,7 @@ def test_ids_continue_after_existing(spark):
     assert stage_ids == [1, 2]
 
 
-WRITES = ["append_file_log", "append_schools", "write_reviews", "write_stage", "write_rejects"]
+WRITES = ["append_file_log", "append_schools", "write_reviews", "write_stage", "write_rejects", "commit_attempt"]
 
 
 class _Stop(Exception):
@@ -186,7 +186,7 @@ def _stopping_after(wh, k):
         setattr(wh, name, wrapped)
 
 
-@pytest.mark.parametrize("stop_after", [1, 2, 3, 4, 5, 6])
+@pytest.mark.parametrize("stop_after", [1, 2, 3, 4, 5, 6, 7])
 def test_stop_after_any_write_then_rerun(spark, stop_after):
     files = [("/drop/a.json", 0, snapshot([page("Alpha", [1, 2, 3]), page("Beta", [4]), page(None, [9])])),
              ("/drop/b.json", 5, snapshot([page("alpha", [1, 3]), page("Gamma", [7, 8]), page("Gamma", [8])])),
