@@ -1,4 +1,4 @@
-"""Reference SQL for the report and ledger jobs, for checking them in DuckDB.
+"""Expected-result SQL for the report and ledger jobs, for checking them in DuckDB.
 
 Each constant states, over views named ``landing_files``, ``file_log``, ``schools``
 and ``reviews_log``, what the job of the same name returns. The statements compare

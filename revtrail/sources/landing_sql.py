@@ -1,4 +1,4 @@
-"""Reference SQL for the drop-folder jobs, for checking them in DuckDB.
+"""Expected-result SQL for the drop-folder jobs, for checking them in DuckDB.
 
 Over a view ``landing_files`` (and ``file_log``, ``schools``), with DuckDB's JSON
 functions. They state readability, row counts and school names; cells holding

@@ -1 +1 @@
-"""Structured Streaming drivers for the ingest: a drop folder as a stream of files."""
+"""Structured Streaming jobs for the ingest: a drop folder as a stream of files."""

@@ -84,7 +84,7 @@ def test_read_snapshots_and_corrupt_files(spark, folder):
 def test_parse_snapshot_cases():
     assert parse_snapshot("") == (False, True, None, None)
     assert parse_snapshot("  \n") == (False, True, None, None)
-    assert parse_snapshot('{"rows": [') [0] is False
+    assert parse_snapshot('{"rows": [')[0] is False  # truncated JSON, made up for the test
     assert parse_snapshot("[1]")[0] is False
     assert parse_snapshot('{"x": 1}') == (True, False, 0, [])
     assert parse_snapshot('{"rows": null}') == (True, False, 0, [])
@@ -151,7 +151,7 @@ LANDING_CHECKED = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(LANDING_CHECKED))
-def test_drop_folder_job_matches_reference_sql(spark, name, folder):
+def test_drop_folder_job_matches_expected_sql(spark, name, folder):
     from revtrail.sources import landing_sql
     from tests.conftest import assert_same
     d = tables_dir(folder)

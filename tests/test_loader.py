@@ -112,7 +112,7 @@ def test_volume_gate_boundary_and_empty_files(spark):
              ("/drop/b.json", 1, snapshot([page("A", [1, 2, 3])])),
              ("/drop/c.json", 2, '{"rows": []}'),
              ("/drop/d.json", 3, '{"status": "blocked"}'),
-             ("/drop/e.json", 4, '{"rows": [["x", "A"'),
+             ("/drop/e.json", 4, '{"rows": [["x", "A"'),  # truncated JSON, made up for the test
              ("/drop/f.json", 5, "")]
     folder = write_tables(spark, files)
     wh = _wh(spark, folder)
@@ -190,7 +190,7 @@ def _stopping_after(wh, k):
 def test_stop_after_any_write_then_rerun(spark, stop_after):
     files = [("/drop/a.json", 0, snapshot([page("Alpha", [1, 2, 3]), page("Beta", [4]), page(None, [9])])),
              ("/drop/b.json", 5, snapshot([page("alpha", [1, 3]), page("Gamma", [7, 8]), page("Gamma", [8])])),
-             ("/drop/c.json", 9, '{"rows": [')]
+             ("/drop/c.json", 9, '{"rows": [')]  # truncated JSON, made up for the test
     folder = write_tables(spark, files)
     clean = _wh(spark, folder)
     run_ingest(clean, clean.landing_files(), SMALL).collect()

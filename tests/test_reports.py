@@ -1,4 +1,4 @@
-"""Report, ledger and monitoring jobs against their reference SQL in DuckDB."""
+"""Report, ledger and monitoring jobs against their expected-result SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ CHECKED = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CHECKED))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     d = tables_dir(folder)
     assert_same(getattr(reports, name)(spark, d), d, CHECKED[name])
 
