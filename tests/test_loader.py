@@ -7,7 +7,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from revtrail.operators import ledger
 from revtrail.plans.load import run_ingest, run_retry

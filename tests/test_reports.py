@@ -93,8 +93,6 @@ def test_full_mode_balances(spark):
 
 def test_flag_repairs_are_written_back(spark):
     """The repaired ledger returned is the ledger as stored, and only flags change."""
-    from revtrail.plans import report_sql
-    from tests.conftest import sql_rows
     d = tables_dir("sf0.01")
     for job, sql in [(reports.enable_completed, report_sql.ENABLE_COMPLETED_SQL),
                      (reports.disable_low_volume, report_sql.DISABLE_LOW_VOLUME_SQL),
