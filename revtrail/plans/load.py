@@ -70,9 +70,9 @@ def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT,
     warehouse.append_file_log(ledger.register_files(keyed, s.run_time), settled=False)
 
     # 2. parse (persisted: it feeds the stage rows and the per-file outcome), stage rows
-    parallel = spark.sparkContext.defaultParallelism
+    # about one file per task: a task then holds one document, not a batch of them
     files = join_small(source.select("file_name", "content"), keyed, "file_name", "inner", limit=100_000)
-    parsed = drop.parse_documents(files, partitions=min(len(ids), parallel)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = drop.parse_documents(files, partitions=len(ids)).persist(StorageLevel.MEMORY_AND_DISK)
     last_stage = warehouse.last_stage_id(excluding=ids)
     pages = cut_lineage(_ordered_pages(parsed, last_stage, s.blurb_length))
 
