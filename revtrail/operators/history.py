@@ -113,3 +113,25 @@ def school_snapshot_gaps(scope: Scope) -> DataFrame:
         F.explode(F.sequence(F.col("_rp") + 1, F.col("_rc") - 1)).alias("rank"))
     return join_small(gaps, ranked, "rank").select("school_id", "file_log_id", "prev_file_log_id",
                                                    "next_file_log_id")
+
+
+def rating_drift(scope: Scope) -> DataFrame:
+    """Mean overall rating of each school snapshot against the previous one.
+
+    Ratings can change while ids stay, so the id-based report cannot show this. The
+    mean is over distinct reviews (stored copies count once; null ratings are
+    skipped), computed in two aggregation steps keyed by review first, so a large
+    school is spread over tasks.
+    """
+    per_review = scope.history.groupBy("school_id", "file_log_id", "review_id").agg(
+        F.min("rate_overall_experience").alias("_rate"))
+    means = per_review.groupBy("school_id", "file_log_id").agg(F.avg("_rate").alias("avg_overall"))
+    idx = scope.index.select("school_id", "file_log_id", "idx")
+    snaps = idx.join(means, ["school_id", "file_log_id"], "left")
+    # one row per school snapshot: a small table, windowed per school
+    w = Window.partitionBy("school_id").orderBy("idx")
+    snaps = (snaps.withColumn("prev_file_log_id", F.lag("file_log_id").over(w))
+                  .withColumn("prev_avg_overall", F.lag("avg_overall").over(w)))
+    return snaps.filter(F.col("idx") > 1).select(
+        "school_id", "file_log_id", "prev_file_log_id", "avg_overall", "prev_avg_overall",
+        (F.col("avg_overall") - F.col("prev_avg_overall")).alias("change"))

@@ -205,6 +205,16 @@ SELECT p.school_id, e.file_log_id, p.prev_file_log_id, p.file_log_id AS next_fil
 FROM pairs p JOIN elig e ON e.file_log_id > p.prev_file_log_id AND e.file_log_id < p.file_log_id
 """
 
+RATING_DRIFT_SQL = SNAPSHOT_PRELUDE + """,
+one AS (SELECT DISTINCT school_id, file_log_id, review_id, rate_overall_experience FROM scoped),
+means AS (SELECT school_id, file_log_id, avg(rate_overall_experience) AS a FROM one GROUP BY 1, 2)
+SELECT p.school_id, p.file_log_id, p.prev_file_log_id, c.a AS avg_overall, q.a AS prev_avg_overall,
+       c.a - q.a AS change
+FROM pairs p
+JOIN means c ON c.school_id = p.school_id AND c.file_log_id = p.file_log_id
+JOIN means q ON q.school_id = p.school_id AND q.file_log_id = p.prev_file_log_id
+"""
+
 SCHOOL_ACTIVITY_SUMMARY_SQL = SNAPSHOT_PRELUDE + """
 SELECT s.school_id, sc.school_name, min(s.file_log_id) AS first_file_log_id, max(s.file_log_id) AS last_file_log_id,
        count(*) AS snapshots,

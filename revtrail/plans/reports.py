@@ -118,6 +118,10 @@ def school_snapshot_gaps(spark: SparkSession, tables_dir: str, s: RunSettings =
     return history.school_snapshot_gaps(_scope(SourceTables(spark, tables_dir), s))
 
 
+def rating_drift(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    return history.rating_drift(_scope(SourceTables(spark, tables_dir), s))
+
+
 def school_activity_summary(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
     t = SourceTables(spark, tables_dir)
     return history.school_activity_summary(_scope(t, s), t.schools())

@@ -29,6 +29,7 @@ CHECKED = {
     "review_edits": report_sql.REVIEW_EDITS_SQL,
     "school_activity_summary": report_sql.SCHOOL_ACTIVITY_SUMMARY_SQL,
     "school_snapshot_gaps": report_sql.SCHOOL_SNAPSHOT_GAPS_SQL,
+    "rating_drift": report_sql.RATING_DRIFT_SQL,
     "deleted_rating_profile": report_sql.DELETED_RATING_PROFILE_SQL,
     "file_loaded_totals": report_sql.FILE_LOADED_TOTALS_SQL,
     "volume_gate": report_sql.VOLUME_GATE_SQL,
