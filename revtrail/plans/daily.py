@@ -23,5 +23,6 @@ def run_daily(warehouse: Warehouse, s: RunSettings = DEFAULT) -> tuple[DataFrame
 
 
 def ingest_then_report(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """The daily ingest followed by the differences report over the updated tables."""
     _, report = run_daily(_warehouse(spark, tables_dir, "daily"), s)
     return report

@@ -54,16 +54,19 @@ def _new_pages(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -
 # -- the drop folder ------------------------------------------------------------------
 
 def list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drop folder as names and times."""
     return drop.list_files(SourceTables(spark, tables_dir).landing_files())
 
 
 def filter_files(spark: SparkSession, tables_dir: str, needle: str = ".json",
                  after: str = "2026-05-06 05:00:00") -> DataFrame:
+    """Listed files by name text and write time."""
     files = drop.list_files(SourceTables(spark, tables_dir).landing_files())
     return ledger.filter_files(files, needle, dt.datetime.fromisoformat(after)).select("file_name", "last_write_time")
 
 
 def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each json-named file parses, and its row count."""
     return drop.read_snapshots(_parsed(spark, tables_dir))
 
 
@@ -77,14 +80,17 @@ def corrupt_files(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT
 
 
 def explode_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per element of each readable file's rows."""
     return drop.explode_snapshot_rows(_parsed(spark, tables_dir))
 
 
 def project_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named cells 1 to 8 of every snapshot row."""
     return _pages(spark, tables_dir)
 
 
 def named_stage_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot rows that carry a school name."""
     return drop.named_stage_rows(_pages(spark, tables_dir))
 
 
@@ -97,10 +103,12 @@ def preview_snapshot(spark: SparkSession, tables_dir: str, school_id: int = 1, s
 
 
 def extract_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed reviews from every page's HTML."""
     return _extract(_pages(spark, tables_dir), keys=["file_name", "position"])
 
 
 def extract_reviews_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same extraction through the SQL table function."""
     view = "snapshot_pages"
     _pages(spark, tables_dir).select("file_name", "position", "reviews_html").createOrReplaceTempView(view)
     return _extract_sql(spark, view, keys=["file_name", "position"])
@@ -109,17 +117,20 @@ def extract_reviews_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- schools ---------------------------------------------------------------------------
 
 def resolve_school_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """School id of each named page, by name key."""
     t = SourceTables(spark, tables_dir)
     out = school_ops.resolve_school_ids(_pages(spark, tables_dir), t.schools())
     return out.select("file_name", "position", "school_name", "school_id")
 
 
 def school_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of each school on the pages, with ids and counts."""
     t = SourceTables(spark, tables_dir)
     return school_ops.school_name_variants(_pages(spark, tables_dir), t.schools())
 
 
 def conform_table(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Candidate school names from new files with a verdict."""
     t = SourceTables(spark, tables_dir)
     return school_ops.conform_table(_new_pages(spark, tables_dir, s), t.schools(), s.max_name_length)
 
@@ -181,6 +192,7 @@ def _loaded(spark: SparkSession, tables_dir: str, purpose: str, s: RunSettings):
 
 
 def stage_loaded_counts(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Reviews loaded from each page of newly loaded files."""
     wh, outcome = _loaded(spark, tables_dir, "load", s)
     names = outcome.select("file_log_id", "file_name")
     return join_small(wh.stage(), names, "file_log_id").select("file_name", "position", "loaded_reviews")

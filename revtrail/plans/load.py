@@ -196,6 +196,7 @@ def _warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
 
 
 def ingest_pending(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """The daily ingest over the folder's drop folder; one outcome row per candidate."""
     wh = _warehouse(spark, tables_dir, "ingest")
     return run_ingest(wh, wh.landing_files(), s)
 
@@ -211,5 +212,6 @@ def load_snapshots(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAUL
 
 
 def retry_failed_loads(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Reload files whose load never finished, under their existing ids."""
     wh = _warehouse(spark, tables_dir, "retry")
     return run_retry(wh, wh.landing_files(), s)

@@ -23,23 +23,28 @@ def _scope(t: SourceTables, s: RunSettings, reviews_log: DataFrame | None = None
 # -- window and counts ---------------------------------------------------------------
 
 def eligible_snapshots(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Enabled ledger files received within the report window."""
     return snapshots.eligible_snapshots(SourceTables(spark, tables_dir).file_log(), s.as_of, s.window_months)
 
 
 def reviews_in_scope(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """History rows of eligible files (ids only)."""
     sc = _scope(SourceTables(spark, tables_dir), s)
     return sc.history.select("file_log_id", "stage_id", "school_id", "review_id")
 
 
 def snapshot_counts(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """History rows per school and eligible file that holds any."""
     return snapshots.snapshot_counts(_scope(SourceTables(spark, tables_dir), s).index)
 
 
 def snapshot_pairs(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Each school snapshot with the previous one and its count."""
     return snapshots.snapshot_pairs(_scope(SourceTables(spark, tables_dir), s).index)
 
 
 def label_report(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Snapshot counts with school name and received time."""
     t = SourceTables(spark, tables_dir)
     sc = _scope(t, s)
     return snapshots.label_report(sc.index, t.schools(), sc.eligible)
@@ -54,6 +59,7 @@ def differences(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT)
 
 
 def full_differences(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """The differences report listing both additions and deletions."""
     t = SourceTables(spark, tables_dir)
     return changes.differences_report(_scope(t, s), t.schools(), gated=False)
 
@@ -69,85 +75,104 @@ def school_report(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT
 
 
 def ordered_report(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """The differences report with its position in (school, file) order."""
     return changes.ordered_report(differences(spark, tables_dir, s))
 
 
 def added_reviews(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Reviews that appeared where the school's count held or rose."""
     return changes.added_reviews(_scope(SourceTables(spark, tables_dir), s))
 
 
 def deleted_reviews(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Reviews that vanished where the school's count fell, on the later file."""
     return changes.deleted_reviews(_scope(SourceTables(spark, tables_dir), s))
 
 
 def baseline_snapshots(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Each school's first snapshot in the window with all its ids."""
     return changes.baseline_snapshots(_scope(SourceTables(spark, tables_dir), s))
 
 
 def count_drops(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Numbered falls in a school's review count between snapshots."""
     return changes.count_drops(_scope(SourceTables(spark, tables_dir), s))
 
 
 def missing_reviews(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Reviews lost in each count fall, with text and ratings."""
     return changes.missing_reviews(_scope(SourceTables(spark, tables_dir), s))
 
 
 def review_changes(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Row-level additions and deletions between snapshots, ungated."""
     return changes.review_changes(_scope(SourceTables(spark, tables_dir), s))
 
 
 def gated_changes_audit(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Per snapshot pair, the additions and deletions gating hides."""
     return changes.gated_changes_audit(_scope(SourceTables(spark, tables_dir), s))
 
 
 # -- history beyond the report -------------------------------------------------------
 
 def returning_reviews(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Reviews that came back after being absent."""
     return history.returning_reviews(_scope(SourceTables(spark, tables_dir), s))
 
 
 def review_presence_spans(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Runs of consecutive snapshots that hold each review."""
     return history.review_presence_spans(_scope(SourceTables(spark, tables_dir), s))
 
 
 def review_edits(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Reviews whose text or ratings changed between snapshots."""
     return history.review_edits(_scope(SourceTables(spark, tables_dir), s))
 
 
 def school_snapshot_gaps(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Snapshots a school is missing from between two it appears in."""
     return history.school_snapshot_gaps(_scope(SourceTables(spark, tables_dir), s))
 
 
 def rating_drift(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Mean overall rating of each school snapshot against the previous one."""
     return history.rating_drift(_scope(SourceTables(spark, tables_dir), s))
 
 
 def school_activity_summary(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Each school's presence and size over the window."""
     t = SourceTables(spark, tables_dir)
     return history.school_activity_summary(_scope(t, s), t.schools())
 
 
 def deleted_rating_profile(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Rating of reviews lost in falls against those still shown."""
     sc = _scope(SourceTables(spark, tables_dir), s)
     return history.deleted_rating_profile(changes.missing_reviews(sc), sc)
 
 
 def approx_distinct_reviews(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Estimated distinct reviews per school over the window."""
     return sketches.approx_distinct_reviews(_scope(SourceTables(spark, tables_dir), s))
 
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Estimated median and 90th percentile rating per school."""
     return sketches.approx_rating_quantiles(_scope(SourceTables(spark, tables_dir), s))
 
 
 # -- ledger views ----------------------------------------------------------------------
 
 def file_loaded_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows per ledger row."""
     t = SourceTables(spark, tables_dir)
     return ledger.file_loaded_totals(t.file_log(), t.reviews_log())
 
 
 def volume_gate(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Enabled flag of each completed file from its loaded volume."""
     t = SourceTables(spark, tables_dir)
     return ledger.volume_gate(t.file_log(), t.reviews_log(), s.min_reviews)
 
@@ -167,55 +192,67 @@ def _write_flags(spark: SparkSession, tables_dir: str, repair) -> DataFrame:
 
 
 def enable_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enable every completed file and store the flags."""
     return _write_flags(spark, tables_dir, lambda fl, rl: ledger.enable_completed(fl))
 
 
 def disable_low_volume(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Disable files below the threshold and store the flags."""
     return _write_flags(spark, tables_dir, lambda fl, rl: ledger.disable_low_volume(fl, rl, s.min_reviews))
 
 
 def repair_ledger_flags(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """Enable completed files, then disable low-volume ones; store the flags."""
     return _write_flags(spark, tables_dir, lambda fl, rl: ledger.repair_ledger_flags(fl, rl, s.min_reviews))
 
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger files received before a file loaded ahead of them."""
     return ledger.late_files(SourceTables(spark, tables_dir).file_log())
 
 
 def duplicate_ledger_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names registered more than once."""
     return ledger.duplicate_ledger_names(SourceTables(spark, tables_dir).file_log())
 
 
 def snapshot_volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded totals of completed files against the previous one."""
     t = SourceTables(spark, tables_dir)
     return ledger.snapshot_volume_trend(t.file_log(), t.reviews_log())
 
 
 def calibrate_min_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-gate threshold from the first complete snapshot."""
     t = SourceTables(spark, tables_dir)
     return ledger.calibrate_min_reviews(t.file_log(), t.reviews_log())
 
 
 def latest_loads(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+    """The most recent loads, newest first."""
     return ledger.latest_loads(SourceTables(spark, tables_dir).file_log(), k)
 
 
 def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Json-named drop-folder files with no completed load."""
     t = SourceTables(spark, tables_dir)
     return ledger.pending_files(t.landing_files(), t.file_log()).select("file_name", "last_write_time")
 
 
 def already_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending files whose name the ledger already holds."""
     t = SourceTables(spark, tables_dir)
     return ledger.already_registered(ledger.pending_files(t.landing_files(), t.file_log()), t.file_log())
 
 
 def arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending files oldest first, with position."""
     t = SourceTables(spark, tables_dir)
     return ledger.arrival_order(ledger.pending_files(t.landing_files(), t.file_log()))
 
 
 def assign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger ids for files new to the ledger, in arrival order."""
     t = SourceTables(spark, tables_dir)
     new = ledger.unregistered(t.landing_files(), t.file_log())
     return ledger.assign_keys(new, t.file_log()).select("file_name", "file_log_id")
@@ -224,6 +261,7 @@ def assign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- monitoring ------------------------------------------------------------------------
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the history, ledger, school and drop-folder tables."""
     t = SourceTables(spark, tables_dir)
     return monitor.table_row_counts({
         "reviews_log": t.reviews_log(), "file_log": t.file_log(),
@@ -232,6 +270,7 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def name_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest school and file names, trailing blanks not counted."""
     t = SourceTables(spark, tables_dir)
     return monitor.name_length_profile({
         "schools.school_name": t.schools().select("school_name"),
@@ -241,26 +280,32 @@ def name_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_id_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last stage id per loaded file."""
     return monitor.stage_id_range(SourceTables(spark, tables_dir).reviews_log())
 
 
 def review_id_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each school's ids in one file as one ascending text."""
     return monitor.review_id_list(SourceTables(spark, tables_dir).reviews_log())
 
 
 def lookup_reviews(spark: SparkSession, tables_dir: str, school_id: int = 1) -> DataFrame:
+    """History rows of one school in its latest file."""
     return monitor.lookup_reviews(SourceTables(spark, tables_dir).reviews_log(), school_id)
 
 
 def sample_stage(spark: SparkSession, tables_dir: str, table: str = "reviews_log", k: int = 100) -> DataFrame:
+    """Any k rows of a stored table."""
     return monitor.sample_stage(SourceTables(spark, tables_dir).table(table), k)
 
 
 def scan_table(spark: SparkSession, tables_dir: str, name: str = "file_log") -> DataFrame:
+    """A stored table chosen by name."""
     return _scan(SourceTables(spark, tables_dir), name)
 
 
 def partial_scrape_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated partial-scrape predictions per completed file."""
     from revtrail.operators.scrape_quality import partial_scrape_classifier as _classify
 
     t = SourceTables(spark, tables_dir)
