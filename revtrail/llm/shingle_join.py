@@ -79,9 +79,11 @@ def link_to_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Rows (key, set_id, sketch) sorted by key -> links between sets of one key.
 
     Sets are compared with the key's leading sets only; a set that is not close to any
-    becomes a leader itself. Only leaders are remembered from batch to batch.
+    becomes a leader itself. Only leaders are remembered from batch to batch. A link
+    between sets that earlier links of the key connect is left out, so there are fewer
+    links than rows.
     """
-    open_key, leaders = None, []
+    open_key, leaders, root = None, [], []
     for batch in batches:
         key, identity = (np.asarray(batch.column(k)) for k in (0, 1))
         if not len(key):
@@ -99,18 +101,27 @@ def link_to_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if end - start < 3 and not edge:
                 continue
             if key[start] != open_key:
-                open_key, leaders = key[start], []
+                open_key, leaders, root = key[start], [], []
             rest, k = np.arange(start, end), 0
+            tied = np.full(len(rest), -1)  # a leader that the set is linked with
             while len(rest):
                 if k == len(leaders):
                     leaders.append((identity[rest[0]], sketch[rest[0]].copy()))
-                    rest = rest[1:]
+                    root.append(k if tied[0] < 0 else root[tied[0]])
+                    rest, tied = rest[1:], tied[1:]
                 name, leader = leaders[k]
                 agree = (sketch[rest] == leader).sum(1)
-                near = rest[agree >= LINK_AGREEMENT]
-                found_a.append(identity[near])
-                found_b.append(np.full(len(near), name))
-                rest = rest[agree < SAME_AGREEMENT]
+                near = agree >= LINK_AGREEMENT
+                new = near & (tied < 0)
+                found_a.append(identity[rest[new]])
+                found_b.append(np.full(int(new.sum()), name))
+                for other in {root[x] for x in np.unique(tied[near & ~new]).tolist()} - {root[k]}:
+                    found_a.append(np.array([leaders[other][0]]))
+                    found_b.append(np.array([name]))
+                    root = [root[k] if x == other else x for x in root]
+                tied[new] = k
+                far = agree < SAME_AGREEMENT
+                rest, tied = rest[far], tied[far]
                 k += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (found_a, found_b)], ["a", "b"])
 
