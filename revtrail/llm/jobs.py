@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revtrail.llm import shingle_join, source_mix
+from revtrail.llm import byte_bpe, edit_fingerprint, shingle_join, source_mix, vector_search
+from revtrail.llm.storage import new_folder
+from revtrail.llm.token_rollup import TokenRollup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents whose sets of 4-word shingles overlap by 85 percent, as components."""
     return shingle_join.similar_documents(table(spark, tables_dir, "documents"), width=4, percent=85)
@@ -20,3 +30,39 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix to weighted source shares takes."""
     return source_mix.mix_sources(table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def byte_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level BPE ids of each document and the text decoded from them, as digests."""
+    return byte_bpe.encoding_digests(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token totals of the documents by source, language and tokenizer.
+
+    Three batches lead to them: all documents are counted; those in other languages than
+    English are counted again with a vocabulary for many languages, which replaces their
+    first counts; and those labelled as of low quality are deleted.
+    """
+    docs, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+
+    def counted(rows: DataFrame, tokenizer: str) -> DataFrame:
+        return byte_bpe.token_counts(rows, tokenizer_file(f"{tokenizer}.tiktoken")).withColumn("tokenizer", F.lit(tokenizer))
+
+    rollup = TokenRollup(spark, new_folder(spark, "token-rollup"))
+    rollup.apply("all", counted(docs, "byte_bpe_50k"))
+    rollup.apply("other languages", counted(docs.where("lang != 'en'"), "byte_bpe_multi_50k"))
+    dropped = labels.where("quality = 0").select("doc_id").distinct()
+    rollup.apply("low quality", dropped.select(
+        "doc_id", *[F.lit(None).cast("string").alias(c) for c in ("source", "lang", "tokenizer")], F.lit(None).cast("long").alias("n_tokens")))
+    return rollup.totals()
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector id."""
+    return vector_search.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit-distance fingerprints of the documents, each held against an edited text."""
+    return edit_fingerprint.fingerprints(table(spark, tables_dir, "documents"))
