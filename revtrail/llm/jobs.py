@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtrail.llm import byte_bpe, edit_fingerprint, shingle_join, source_mix, vector_search
+from revtrail.llm import (
+    byte_bpe,
+    edit_fingerprint,
+    license_scan,
+    line_dedup,
+    shingle_join,
+    source_mix,
+    toxicity,
+    vector_search,
+)
 from revtrail.llm.storage import new_folder
 from revtrail.llm.token_rollup import TokenRollup
 
@@ -66,3 +75,24 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edit-distance fingerprints of the documents, each held against an edited text."""
     return edit_fingerprint.fingerprints(table(spark, tables_dir, "documents"))
+
+
+TOXIC_FROM = 0.7
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out for testing."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return toxicity.score(docs, labels, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that repeat an earlier line of any document."""
+    return line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents")).select("doc_id", "text", "n_lines", "n_dropped")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents, by family."""
+    return license_scan.scan(table(spark, tables_dir, "documents"))
