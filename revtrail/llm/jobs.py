@@ -32,7 +32,8 @@ def tokenizer_file(name: str) -> str:
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents whose sets of 4-word shingles overlap by 85 percent, as components."""
-    return shingle_join.similar_documents(table(spark, tables_dir, "documents"), width=4, percent=85)
+    return shingle_join.similar_documents(table(spark, tables_dir, "documents"), width=4, percent=85).select(
+        "doc_id", "n_shingles", "component_id")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,15 +78,13 @@ def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edit_fingerprint.fingerprints(table(spark, tables_dir, "documents"))
 
 
-TOXIC_FROM = 0.7
-
-
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the labels is held out for testing."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
     return toxicity.score(docs, labels, ~held_out).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"), F.col("toxicity_evidence").alias("evidence"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from revtrail.llm.components import connected_components
 from revtrail.llm.storage import stored
 from revtrail.llm.text_arrays import SpanHasher, mix, shingle_sets, text_slices
+from revtrail.session import join_small
 
 # A pair at similarity 0.8 shares none of 24 keys of 3 minima with probability 4e-8.
 BANDS, ROWS = 24, 3
@@ -34,6 +35,7 @@ LINK_AGREEMENT, SAME_AGREEMENT = 25, 47
 # A group is cut into blocks of about this many shingles.
 BLOCK_SHINGLES = 200_000
 MATRIX_COLUMNS = 4096
+BROADCAST_MEMBERS = 500_000
 
 
 def set_digest(row: np.ndarray, token: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +50,7 @@ def set_digest(row: np.ndarray, token: np.ndarray, rows: int) -> tuple[np.ndarra
 
 
 def describe_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) -> doc_id, n_shingles, set_id, band keys and sketch."""
+    """(doc_id, text, text_hash) -> these but text, n_shingles, set_id, band keys and sketch."""
     hasher = SpanHasher()
     factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
@@ -69,10 +71,10 @@ def describe_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             sketch = np.ascontiguousarray((mix(minima) & np.uint64(255)).astype(np.uint8).T)
             ends = np.arange(rows + 1, dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(at, rows), pa.array(size.astype(np.int64)), pa.array(identity),
+                batch.column(0).slice(at, rows), batch.column(2).slice(at, rows), pa.array(size.astype(np.int64)), pa.array(identity),
                 pa.ListArray.from_arrays(pa.array(ends * BANDS), pa.array(keys)),
                 pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends * (BANDS * ROWS)), pa.py_buffer(sketch)]),
-            ], ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
+            ], ["doc_id", "text_hash", "n_shingles", "set_id", "bands", "sketch"])
 
 
 def link_to_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,14 +187,14 @@ def open_group(group: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets overlap by at least ``percent`` of their union.
 
-    Returns one row per row of ``docs``: doc_id, n_shingles (distinct shingles of
+    Returns one row per row of ``docs``: doc_id, text_hash (xxhash64), n_shingles (distinct shingles of
     ``width`` words), component_id (the smallest doc_id that links lead to, its own
     included). Documents without words are linked with nothing; equal sets are linked;
     a row without doc_id keeps a null component_id and links nothing. Rows that repeat a
     doc_id count as documents with that same id. Only doc_id and text are read.
     """
-    schema = "doc_id long, n_shingles long, set_id long, bands array<long>, sketch binary"
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    schema = "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>, sketch binary"
+    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
     described = stored(source.mapInArrow(partial(describe_sets, width=width), schema), "shingle-sets")
     sets = stored(described.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
@@ -208,7 +210,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     placed = members.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     meets = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "grp", "set_id", "doc_id", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    exact = source.join(meets, "doc_id").groupBy("grp", "i", "j").applyInPandas(
+    exact = join_small(source, stored(meets, "group-members"), "doc_id", limit=BROADCAST_MEMBERS).groupBy("grp", "i", "j").applyInPandas(
         partial(open_group, width=width, percent=percent), "a long, b long")
     linked = connected_components(exact).toDF("set_id", "root")
 
@@ -217,6 +219,6 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     labels = sets.select("set_id", "doc_id").join(linked, "set_id", "left").join(lowest, "root", "left").select(
         "set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     return described.join(labels, "set_id", "left").select(
-        "doc_id", "n_shingles",
+        "doc_id", "text_hash", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
         .otherwise(F.col("doc_id")).alias("component_id"))

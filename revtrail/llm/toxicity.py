@@ -17,10 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from revtrail.llm.storage import stored
 from revtrail.llm.text_arrays import LOWER, SPACE, SpanHasher, find_words, text_slices
 
+RESULT = ("toxicity", "toxicity_evidence")
 EXAMPLES = 20_000  # labelled documents that the model is fitted on, at most
 TERMS = 2_000
 NEIGHBOURS = 15
@@ -30,6 +32,7 @@ PREFIXES = (4, 5, 6)
 LEAST_EVIDENCE = 20.0
 # Votes weigh as much as this many examples at cosine 1 that vote by the overall rate.
 PRIOR_WEIGHT = 0.05
+TOXIC_FROM = 0.7  # scores from here on count as toxic
 
 # ASCII letters and all bytes of other letters make up words; the rest parts them.
 BLANKED = LOWER.copy()
@@ -122,12 +125,12 @@ class ExampleIndex:
 
 
 def score_texts(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) -> doc_id, score, and the ids of the nearest examples."""
+    """(text, other columns) -> the other columns, score, and the ids of the nearest examples."""
     parts = model.value
     index = ExampleIndex(*parts["index"], len(parts["terms"])) if len(parts["terms"]) else None
     hasher = SpanHasher()
     for batch in batches:
-        for begin, data, offsets in text_slices(batch.column(1)):
+        for begin, data, offsets in text_slices(batch.column(0)):
             rows = len(offsets) - 1
             score, evidence = np.full(rows, parts["plain_rate"]), [[] for _ in range(rows)]
             if index:
@@ -139,7 +142,8 @@ def score_texts(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordB
                     vote = cosine ** 2
                     score[r] = (vote @ index.toxic[near] + PRIOR_WEIGHT * parts["rate"]) / (vote.sum() + PRIOR_WEIGHT)
                     evidence[r] = index.ids[near].tolist()
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, rows), pa.array(score), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
+            yield pa.RecordBatch.from_arrays([*(c.slice(begin, rows) for c in batch.columns[1:]), pa.array(score), pa.array(evidence, pa.list_(pa.int64()))],
+                                             [*batch.schema.names[1:], *RESULT])
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> dict:
@@ -177,8 +181,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> dict:
     return model
 
 
-def score(docs: DataFrame, labels: DataFrame, usable: Column = F.lit(True)) -> DataFrame:
-    """doc_id, score (0 to 1) and evidence (ids of the nearest examples) of every row.
+def score(docs: DataFrame, labels: DataFrame, usable: Column = F.lit(True), keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every row, toxicity (0 to 1) and toxicity_evidence (ids of
+    the nearest examples).
 
     Only the text decides a score. A text without any telling term - a null or empty one
     too - gets the rate of toxic examples among those without such terms, and no evidence.
@@ -186,5 +191,6 @@ def score(docs: DataFrame, labels: DataFrame, usable: Column = F.lit(True)) -> D
     toxic, null labels not at all.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, usable))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        partial(score_texts, model=model), "doc_id long, score double, evidence array<long>")
+    rows = docs.select(F.col("text").cast("string").alias("_text"), *keep)
+    schema = StructType([*rows.schema.fields[1:], StructField(RESULT[0], DoubleType()), StructField(RESULT[1], ArrayType(LongType()))])
+    return rows.mapInArrow(partial(score_texts, model=model), schema)
