@@ -181,16 +181,17 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> dict:
     return model
 
 
-def score(docs: DataFrame, labels: DataFrame, usable: Column = F.lit(True), keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, usable: Column | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every row, toxicity (0 to 1) and toxicity_evidence (ids of
     the nearest examples).
 
-    Only the text decides a score. A text without any telling term - a null or empty one
+    The examples are labels for which ``usable`` holds, or all. Only the text decides a
+    score. A text without any telling term - a null or empty one
     too - gets the rate of toxic examples among those without such terms, and no evidence.
     Without usable labels every score is 0. Conflicting labels of one document count as
     toxic, null labels not at all.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, usable))
+    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, F.lit(True) if usable is None else usable))
     rows = docs.select(F.col("text").cast("string").alias("_text"), *keep)
     schema = StructType([*rows.schema.fields[1:], StructField(RESULT[0], DoubleType()), StructField(RESULT[1], ArrayType(LongType()))])
     return rows.mapInArrow(partial(score_texts, model=model), schema)
