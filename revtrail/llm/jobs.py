@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revtrail.llm import (
     byte_bpe,
     edit_fingerprint,
+    id_files,
     license_scan,
     line_dedup,
     shingle_join,
@@ -95,3 +96,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in the documents, by family."""
     return license_scan.scan(table(spark, tables_dir, "documents"))
+
+
+def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of the documents, written to packed files and read back from them."""
+    return id_files.id_file_summary(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
