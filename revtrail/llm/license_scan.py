@@ -103,7 +103,10 @@ def scan(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), F.col("text").cast("string").alias("text"))
     weights = stored(fit_weights(keyed), "licence-weights")
     bases = weights.where("pair is null").select("family", F.col("weight").alias("base"))
-    telling = weights.where("pair is not null").groupBy("pair").agg(F.map_from_entries(F.collect_list(F.struct("family", "weight"))).alias("weights"))
+    # all pairs of the notices count for the comparison, also those without a weight
+    wording = notices(docs.sparkSession)
+    telling = (wording.select(F.explode("pairs").alias("pair")).distinct().join(weights, "pair", "left").groupBy("pair")
+               .agg(F.map_from_entries(F.collect_list(F.when(F.col("family").isNotNull(), F.struct("family", "weight")))).alias("weights")))
     # the weight table has at most as many rows as the notices have word pairs
     hits = stored(paragraph_pairs(keyed).join(F.broadcast(telling), "pair").groupBy("doc_key", "pos", "pair").agg(F.first("weights").alias("weights")), "licence-hits")
     enough = hits.groupBy("doc_key", "pos").agg(F.collect_set("pair").alias("pairs"), F.collect_list("weights").alias("weights"))
@@ -113,7 +116,7 @@ def scan(docs: DataFrame) -> DataFrame:
         F.max_by("family", "score").alias("family"), F.max("score").alias("top"), F.collect_list("score").alias("all"), F.first("pairs").alias("pairs"))
     sure = best.withColumn("probability", 1 / F.aggregate("all", F.lit(0.0), lambda t, s: t + F.exp(s - F.col("top")))).where(
         (F.col("family") != ORDINARY) & (F.col("probability") >= LEAST_PROBABILITY))
-    wording = notices(docs.sparkSession).groupBy("family").agg(F.collect_list("pairs").alias("notices"))
+    wording = wording.groupBy("family").agg(F.collect_list("pairs").alias("notices"))
     share = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, "pairs")) / F.size(n)))
     named = sure.join(F.broadcast(wording), "family").withColumn("confirmed_by", share)
     return keyed.join(named, "doc_key").select(
