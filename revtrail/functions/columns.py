@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from revtrail.session import join_small
 
 
+def utf8_text(name: str) -> Column:
+    """Bytes as text; bytes that are not UTF-8 give U+FFFD alone, which no document is."""
+    return F.coalesce(F.try_validate_utf8(F.col(name).cast("string")), F.when(F.col(name).isNotNull(), F.lit("\ufffd")))
+
+
 def ts_ntz(value: dt.datetime | str) -> Column:
     """A timestamp-without-zone literal."""
     text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value

@@ -95,6 +95,11 @@ class _TreeBuilder(HTMLParser):
             out.setdefault(k, "" if v is None else v)
         return out
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...>``, which browsers take for a comment."""
+        end = self.rawdata.find(">", i + 3)
+        return end + 1 if end >= 0 else -1
+
     def handle_starttag(self, tag, attrs):
         node = _Node(tag, self._attrs(attrs))
         self.stack[-1].children.append(node)
@@ -158,7 +163,7 @@ def _integer(text):
     if text is None:
         return None
     t = text.strip()
-    if not _INTEGER.match(t):
+    if len(t) > 100 or not _INTEGER.match(t):
         return None
     v = int(t)
     return v if -_INT64_MAX - 1 <= v <= _INT64_MAX else None
@@ -169,9 +174,9 @@ def _minute(text):
         return None
     try:
         t = dt.datetime.fromisoformat(text.strip())
-    except ValueError:
+        t = t.replace(tzinfo=None) + dt.timedelta(seconds=30)
+    except (ValueError, OverflowError):
         return None
-    t = t.replace(tzinfo=None) + dt.timedelta(seconds=30)
     return t.replace(second=0, microsecond=0)
 
 

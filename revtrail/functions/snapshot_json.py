@@ -3,12 +3,14 @@
 Runs inside Arrow-batched tasks (``parse_snapshot_batches``), one file per row. Cells
 are returned as text: strings as they are, numbers and booleans exactly as written
 (``4.50`` stays ``4.50``), and null, nested objects or nested arrays as null. An
-element of ``rows`` that is not an array gives a null cell list.
+element of ``rows`` that is not an array gives a null cell list. Half a surrogate pair is
+replaced by U+FFFD.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterator
 
@@ -20,9 +22,13 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+# Half of a surrogate pair, written as an escape without its partner: not text in UTF-8.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _cell_text(value):
     if isinstance(value, str):
-        return value
+        return _LONE_SURROGATE.sub("\ufffd", value)
     if isinstance(value, bool):
         return "true" if value else "false"
     return None
@@ -35,7 +41,7 @@ def parse_snapshot(text: str | None) -> tuple[bool, bool, int | None, list | Non
     blank = text.strip() == ""
     try:
         doc = json.loads(text, parse_float=str, parse_int=str, parse_constant=_reject_constant)
-    except ValueError:
+    except (ValueError, RecursionError):  # the latter for nesting without end
         return False, blank, None, None
     if not isinstance(doc, dict):
         return False, blank, None, None

@@ -18,6 +18,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from revtrail.session import cut_lineage
 
 COUNTS = ["rows", "schools", "pages"]
 FOLDS = 5
@@ -72,7 +73,7 @@ def partial_scrape_classifier(file_log: DataFrame, reviews_log: DataFrame, folds
     # set holds both classes whenever a class has at least two files.
     strat = Window.partitionBy("label").orderBy("file_log_id")
     df = df.withColumn("fold", (F.row_number().over(strat) % folds).cast("int"))
-    df = df.cache()
+    df = cut_lineage(df)  # read again for every fold
     scored = []
     for k in range(folds):
         train, test = df.filter(F.col("fold") != k), df.filter(F.col("fold") == k)

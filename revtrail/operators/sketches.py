@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from revtrail.operators.history import last_snapshot_rows
 from revtrail.operators.snapshots import Scope
 
-# HyperLogLog++ relative standard deviation; estimates stay well within 5 percent.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the distinct sketch's size; small schools are counted exactly.
+DISTINCT_SKETCH_BITS = 14
 # Quantile sketch accuracy; the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_reviews(scope: Scope, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_reviews(scope: Scope, bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
     """Estimated distinct review ids each school showed over the window."""
     return scope.history.groupBy("school_id").agg(
-        F.approx_count_distinct("review_id", rsd).cast("double").alias("approx_distinct_reviews"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("review_id", bits)).cast("double").alias("approx_distinct_reviews"))
 
 
 def approx_rating_quantiles(scope: Scope, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -80,14 +80,15 @@ def label_report(index: DataFrame, schools: DataFrame, eligible: DataFrame) -> D
 class Scope:
     """The history in the report window, with its presence table and snapshot index.
 
-    Built once per report and shared by every derived result. The presence table and
-    the index are persisted (memory, spilling to disk) so that the history is scanned
-    and shuffled once however many results derive from them; a lost executor's
-    partitions are recomputed from lineage.
+    With ``persist`` the presence table and the index are kept (memory, spilling to
+    disk), so that the history is scanned and shuffled once for several results; a lost
+    executor's partitions are recomputed from lineage. Call ``release`` after the last
+    one: Spark would serve later queries over the same folder from what is kept, though
+    files may have arrived since.
     """
 
     def __init__(self, file_log: DataFrame, reviews_log: DataFrame, as_of: dt.datetime,
-                 window_months: int = 12, persist: bool = True):
+                 window_months: int = 12, persist: bool = False):
         self.eligible = eligible_snapshots(file_log, as_of, window_months)
         self.history = reviews_in_scope(reviews_log, self.eligible)
         self.present = presence(self.history.select("school_id", "file_log_id", "review_id"))
@@ -96,3 +97,8 @@ class Scope:
         self.index = snapshot_index(self.present)
         if persist:
             self.index = self.index.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Drop what ``persist`` has kept."""
+        self.index.unpersist()
+        self.present.unpersist()

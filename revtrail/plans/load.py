@@ -132,22 +132,21 @@ def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT,
     return outcome
 
 
-def _candidates(warehouse: Warehouse, landing: DataFrame, s: RunSettings):
+def _candidates(warehouse: Warehouse, landing: DataFrame):
     """Split json-named files with no completed ledger row into new, resumed and
-    skipped ones. A file whose only ledger rows are unsettled registrations of this same
-    run (same processing time) is resumed under its id; any other ledger row skips it."""
+    skipped ones. A file whose only ledger rows are unsettled registrations, left by a
+    run that stopped, is resumed under its id; any other ledger row skips it."""
     current = warehouse.file_log()
     pending = ledger.pending_files(landing, current)
-    rows = warehouse.file_log_current().select("file_name", "file_log_id", "processed_date", "settled")
-    own = (F.col("processed_date") == ts_ntz(s.run_time)) & (F.col("settled") == 0)
+    rows = warehouse.file_log_current().select("file_name", "file_log_id", "settled")
     by_name = rows.groupBy("file_name").agg(
         F.max("file_log_id").alias("file_log_id"),
-        F.min(F.when(own, 1).otherwise(0)).alias("_all_own"),
+        F.min(F.when(F.col("settled") == 0, 1).otherwise(0)).alias("_unsettled"),
     )
     tagged = pending.join(by_name, "file_name", "left")
-    new = tagged.filter(F.col("file_log_id").isNull()).drop("file_log_id", "_all_own")
-    resumed = tagged.filter(F.col("_all_own") == 1).drop("_all_own")
-    skipped = tagged.filter(F.col("_all_own") == 0).select("file_name")
+    new = tagged.filter(F.col("file_log_id").isNull()).drop("file_log_id", "_unsettled")
+    resumed = tagged.filter(F.col("_unsettled") == 1).drop("_unsettled")
+    skipped = tagged.filter(F.col("_unsettled") == 0).select("file_name")
     keyed_new = ledger.assign_keys(new, current).select("file_name", "file_log_id")
     keyed = (new.join(keyed_new, "file_name")
              .unionByName(resumed.select(*new.columns, "file_log_id")))
@@ -159,7 +158,7 @@ def run_ingest(warehouse: Warehouse, landing: DataFrame, s: RunSettings = DEFAUL
 
     Returns one row per candidate with its outcome ('loaded', 'failed' or 'skipped').
     """
-    keyed, skipped = _candidates(warehouse, landing, s)
+    keyed, skipped = _candidates(warehouse, landing)
     keyed = cut_lineage(keyed.select("file_name", "last_write_time", "size_bytes", "file_log_id"))
     skipped = cut_lineage(skipped)
     outcome = load_files(warehouse, keyed, s, landing=landing)

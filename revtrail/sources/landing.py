@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revtrail import schemas
-from revtrail.functions.columns import json_named, name_key
+from revtrail.functions.columns import json_named, name_key, utf8_text
 from revtrail.functions.snapshot_json import parse_snapshot_batches
 
 
@@ -31,7 +31,7 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("creation_time"),
         F.col("modificationTime").cast("timestamp_ntz").alias("last_write_time"),
         F.col("length").cast("bigint").alias("size_bytes"),
-        F.decode(F.col("content"), "UTF-8").alias("content"),
+        utf8_text("content").alias("content"),
     )
 
 

@@ -3,13 +3,17 @@ a file's page counts add up to its loaded reviews."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from types import SimpleNamespace
 
 import duckdb
 import pytest
 
-from revtrail.plans import drop_folder, load, report_sql, reports
+from revtrail.operators import sketches
+from revtrail.plans import drop_folder, load, report, report_sql, reports
 from tests.conftest import duck, tables_dir
+from tests.helpers import write_tables
 
 
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
@@ -73,3 +77,21 @@ def test_page_counts_add_up_to_loaded_reviews(spark):
     loaded = {r.file_name: r.loaded_reviews for r in load.load_snapshots(spark, d).collect() if r.outcome == "loaded"}
     assert {f: n for f, n in per_file.items()} == {f: n for f, n in loaded.items() if f in per_file}
     assert all(n == 0 for f, n in loaded.items() if f not in per_file)
+
+
+def test_distinct_sketch_is_close_for_thousands_of_small_schools(spark):
+    rows = spark.range(45_000).selectExpr("id % 3000 as school_id", "id * 7919 as review_id")
+    found = sketches.approx_distinct_reviews(SimpleNamespace(history=rows)).collect()
+    assert len(found) == 3000 and all(abs(r.approx_distinct_reviews - 15) <= 0.75 for r in found)
+
+
+def test_report_sees_files_that_arrived_since_the_last_one(spark):
+    loads = [(k, f"/drop/{k}.json", dt.datetime(2026, 1, k), dt.datetime(2026, 1, k), 1, 1) for k in (1, 2)]
+    folder = write_tables(spark, [], file_log=loads, schools=[(1, "Alpha")])
+    columns = spark.read.parquet(f"{folder}/reviews_log.parquet").schema
+    for k in (1, 2):
+        review = {"file_log_id": k, "stage_id": k, "school_id": 1, "review_id": 5}
+        spark.createDataFrame([tuple(review.get(c.name) for c in columns)], columns).write.mode("append").parquet(
+            f"{folder}/reviews_log.parquet")
+        report.differences_report(spark, folder).collect()
+        assert reports.snapshot_counts(spark, folder).count() == k

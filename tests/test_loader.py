@@ -8,9 +8,11 @@ import tempfile
 
 import pytest
 
+from revtrail.functions.review_html import parse_reviews
 from revtrail.operators import ledger
 from revtrail.plans.load import run_ingest, run_retry
 from revtrail.settings import DEFAULT
+from revtrail.sources import landing as drop
 from revtrail.sources.tables import SourceTables, Warehouse
 from tests.helpers import page, review_div, snapshot, write_tables
 
@@ -199,10 +201,39 @@ def test_stop_after_any_write_then_rerun(spark, stop_after):
     with pytest.raises(_Stop):
         run_ingest(broken, broken.landing_files(), SMALL).collect()
     rerun = Warehouse(spark, broken.root, broken.base)
-    run_ingest(rerun, rerun.landing_files(), SMALL).collect()
+    later = dataclasses.replace(SMALL, run_time=SMALL.run_time + dt.timedelta(hours=1))
+    run_ingest(rerun, rerun.landing_files(), later).collect()
 
     def snap(wh):
-        return (sorted(map(tuple, wh.file_log().collect())), sorted(map(tuple, wh.schools().collect())),
+        return (sorted(map(tuple, wh.file_log().drop("processed_date").collect())), sorted(map(tuple, wh.schools().collect())),
                 sorted(map(tuple, wh.reviews_log().collect())), sorted(map(tuple, wh.stage().collect())),
                 sorted(map(tuple, wh.rejects().collect())))
     assert snap(rerun) == snap(clean)
+
+
+# Pages and documents with broken content, made up for the test.
+@pytest.mark.parametrize("bad", [
+    '{"rows": [["x", "Alpha", null, null, null, "\\ud83d", "<p>"]]}',
+    '{"rows": ' + "[" * 200_000,
+    snapshot([["x", "Alpha", None, None, None, None, review_div(5).replace("2025-05-01T10:00:29", "9999-12-31T23:59:45")]]),
+    snapshot([["x", "Alpha", None, None, None, None, review_div("9" * 5000) + review_div(6)]]),
+    snapshot([["x", "Alpha", None, None, None, None, "<![foo[ >" + review_div(7)]]),
+])
+def test_one_bad_value_leaves_other_files_alone(spark, bad):
+    folder = write_tables(spark, [("/drop/a.json", 0, bad), ("/drop/b.json", 1, snapshot([page("Alpha", [1, 2, 3])]))])
+    wh = _wh(spark, folder)
+    out = _by_name(run_ingest(wh, wh.landing_files(), SMALL))
+    assert (out["/drop/b.json"].outcome, out["/drop/b.json"].loaded_reviews) == ("loaded", 3)
+    assert out["/drop/a.json"].outcome == ("failed" if bad.startswith('{"rows": [[[') else "loaded")
+
+
+def test_reviews_after_a_declaration_are_kept():
+    assert [r[0] for r in parse_reviews(review_div(1) + "<![foo[ >" + review_div(2) + "<![")] == [1, 2]
+
+
+def test_bytes_that_are_not_utf8_are_invalid(spark, tmp_path):
+    (tmp_path / "a.json").write_bytes(b'{"rows": ["\xff"]}')  # made up for the test
+    (tmp_path / "b.json").write_text('{"rows": []}')
+    parsed = drop.parse_documents(drop.read_drop_folder(spark, str(tmp_path)))
+    assert [r.reason for r in drop.corrupt_files(parsed).collect()] == ["invalid"]
+    assert parsed.filter("parse_ok").count() == 1
