@@ -27,6 +27,7 @@ EXAMPLES = 20_000  # labelled documents that the model is fitted on, at most
 TERMS = 2_000
 NEIGHBOURS = 15
 BLOCK = 64
+OPENED = 16  # blocks that are opened at a time
 PREFIXES = (4, 5, 6)
 # A term must be this unlikely (G-test statistic) to be spread over both labels alike.
 LEAST_EVIDENCE = 20.0
@@ -93,10 +94,19 @@ def unit_weights(row: np.ndarray, at: np.ndarray, count: np.ndarray, idf: np.nda
 
 
 class ExampleIndex:
-    """Inverted lists by block of examples and term, with each block's largest weights."""
+    """Inverted lists by block of examples and term, with each block's largest weights.
+
+    Examples with the same heaviest term lie side by side, so that few blocks hold large
+    weights of any one term.
+    """
 
     def __init__(self, row: np.ndarray, at: np.ndarray, weight: np.ndarray, toxic: np.ndarray, ids: np.ndarray, terms: int) -> None:
-        self.toxic, self.ids, self.terms = toxic, ids, terms
+        heaviest = np.zeros(len(ids), np.int64)
+        order = np.argsort(weight, kind="stable")
+        heaviest[row[order]] = at[order]
+        side_by_side = np.lexsort((ids, heaviest))
+        number = np.argsort(side_by_side)
+        row, self.toxic, self.ids, self.terms = number[row], toxic[side_by_side], ids[side_by_side], terms
         self.blocks = max(1, -(-len(ids) // BLOCK))
         order = np.lexsort((row, at, row // BLOCK))
         row, at, self.weight = row[order], at[order], weight[order]
@@ -106,21 +116,30 @@ class ExampleIndex:
         self.largest = np.zeros((terms, self.blocks))
         np.maximum.at(self.largest, (at, row // BLOCK), self.weight)
 
+    def cosines(self, blocks: np.ndarray, at: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and cosines of the examples in ``blocks`` that share a term."""
+        cells = blocks[:, None] * self.terms + at
+        first = self.starts[cells].ravel()
+        length = self.starts[cells + 1].ravel() - first
+        entry = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+        slot = np.repeat(np.repeat(np.arange(len(blocks)) * BLOCK, len(at)), length) + self.place[entry]
+        found = np.bincount(slot, np.repeat(np.tile(weight, len(blocks)), length) * self.weight[entry])
+        there = np.flatnonzero(found > 0)
+        return blocks[there // BLOCK] * BLOCK + there % BLOCK, found[there]
+
     def nearest(self, at: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the k nearest examples that share a term."""
-        bound = weight @ self.largest[at]
+        bound = weight @ self.largest[at] * (1 + 1e-9)  # so that rounding closes no block
+        waiting = np.argsort(-bound, kind="stable")[:np.count_nonzero(bound > 0)]
         best, score = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < score[-1]:
-                break
-            found = np.zeros(BLOCK)
-            for t, w in zip(at, weight):
-                a, b = self.starts[block * self.terms + t:block * self.terms + t + 2]
-                found[self.place[a:b]] += w * self.weight[a:b]
-            there = np.flatnonzero(found > 0)
-            best, score = np.concatenate([best, there + block * BLOCK]), np.concatenate([score, found[there]])
-            order = np.lexsort((best, -score))[:k]
+        while len(waiting):
+            opened, waiting = waiting[:OPENED], waiting[OPENED:]
+            more, cosine = self.cosines(opened, at, weight)
+            best, score = np.concatenate([best, more]), np.concatenate([score, cosine])
+            order = np.lexsort((self.ids[best], -score))[:k]
             best, score = best[order], score[order]
+            if len(best) == k:
+                waiting = waiting[bound[waiting] >= score[-1]]
         return best, score
 
 
