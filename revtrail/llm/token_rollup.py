@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.llm.storage import stored
+
 KEYS = ["source", "lang", "tokenizer"]
 ENTRY = "doc_id long, source string, lang string, tokenizer string, n_tokens long, sign int"
 TOTAL = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -58,6 +60,7 @@ class TokenRollup:
         if commits.where(F.col("batch") == batch).head(1):
             return False
         attempt = uuid.uuid4().hex
+        changes = stored(changes.select("doc_id", *KEYS, "n_tokens"), "token-changes")  # counting tokens once
         new = changes.where("n_tokens is not null").select("doc_id", *KEYS, F.col("n_tokens").cast("long"), F.lit(1).alias("sign"))
         old = self.counts().join(changes.select("doc_id").distinct(), "doc_id", "left_semi").select(
             "doc_id", *KEYS, "n_tokens", (-F.col("copies")).cast("int").alias("sign"))
