@@ -36,7 +36,7 @@ from revtrail.llm.storage import new_folder
 from revtrail.session import join_small
 
 MAGIC = b"IDS1"
-BLOCK_IDS = 2_000_000
+BLOCK_IDS = 1 << 20
 MOST_LANES = 4096
 CONTEXT_BITS = 20
 SCALE = 16  # probabilities are whole multiples of 2 ** -16
@@ -293,7 +293,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) ->
 
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
-    dealt = rows.select(part_of("doc_id").alias("part"), "doc_id", "text").repartition(len(bounds) + 1, "part").sortWithinPartitions("part", "doc_id", "text")
+    dealt = rows.select(part_of("doc_id").alias("part"), "doc_id", "text").repartitionById(len(bounds) + 1, F.col("part")).sortWithinPartitions("part", "doc_id", "text")
     dealt.mapInArrow(partial(write_blocks, tokenizer_json=tokenizer, end_id=end_id), "part int, block int, n_ids long, data binary").write.parquet(folder)
 
 
