@@ -20,10 +20,12 @@ starts anew with each block, and uses whole numbers only, so any machine can rea
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -234,6 +236,7 @@ def write_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id:
     """Rows (part, doc_id, text) sorted by these -> part, block, n_ids, data."""
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[str, np.ndarray] = {}
     end = np.array([end_id], np.int64)
@@ -250,7 +253,7 @@ def write_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id:
             parts, names, texts = (c.to_pylist() for c in batch.slice(low, 500).columns)
             # white space parts tokens, so each distinct stretch between blanks is encoded once
             pieces = [(x or "").replace("\n", " ").split(" ") for x in texts]
-            new = list({p for own in pieces for p in own if p not in known})
+            new = list(set().union(*pieces) - known.keys())
             for piece, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
                 known[piece] = found.ids
             for p, name, own in zip(parts, names, pieces):
@@ -258,7 +261,7 @@ def write_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id:
                     yield done()
                     block, size, held = (block + 1 if p == part else 0), 0, []
                 part = p
-                held.append((name, np.concatenate([np.fromiter((i for piece in own for i in known[piece]), np.int64), end])))
+                held.append((name, np.concatenate([np.fromiter(chain.from_iterable(map(known.__getitem__, own)), np.int64), end])))
                 size += len(held[-1][1])
             if len(known) > 500_000:
                 known.clear()
