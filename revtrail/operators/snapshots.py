@@ -27,7 +27,12 @@ def eligible_snapshots(file_log: DataFrame, as_of: dt.datetime, window_months: i
 
 
 def reviews_in_scope(reviews_log: DataFrame, eligible: DataFrame) -> DataFrame:
-    """History rows that belong to eligible files (a semi-join on the small ledger)."""
+    """History rows that belong to eligible files (a semi-join on the small ledger).
+
+    The range of their ids is looked up first, so that the scan skips older files.
+    """
+    first, last = eligible.agg(F.min("file_log_id"), F.max("file_log_id")).first()
+    reviews_log = reviews_log.filter(F.col("file_log_id").between(F.lit(first), F.lit(last)))
     return join_small(reviews_log, eligible.select("file_log_id"), "file_log_id", "left_semi")
 
 

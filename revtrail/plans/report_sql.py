@@ -380,3 +380,49 @@ WHERE contains(lower(file_name), '.json') AND last_write_time > TIMESTAMP '2026-
 """
 
 LIST_FILES_SQL = "SELECT file_name, creation_time, last_write_time FROM landing_files"
+
+# Reviews of each school over its snapshots in the order received.
+_TIMED = SNAPSHOT_PRELUDE + """,
+timed AS (
+  SELECT s.school_id, s.file_log_id, e.received_time,
+         row_number() OVER w AS n, lead(e.received_time) OVER w AS next_time
+  FROM snap s JOIN elig e USING (file_log_id)
+  WINDOW w AS (PARTITION BY s.school_id ORDER BY e.received_time, s.file_log_id)
+),
+held AS (
+  SELECT t.*, r.review_id, r.rate_overall_experience AS rating, r.response
+  FROM scoped r JOIN timed t ON t.school_id = r.school_id AND t.file_log_id = r.file_log_id
+)
+"""
+
+REVIEW_SURVIVAL_SQL = _TIMED + """,
+spans AS (
+  SELECT f.rating, l.next_time IS NOT NULL AS gone,
+         CAST(floor(epoch(coalesce(l.next_time, l.received_time) - f.received_time) / 86400) AS BIGINT) AS days
+  FROM (SELECT school_id, review_id, min(n) AS a, max(n) AS b FROM held GROUP BY ALL) x
+  JOIN (SELECT DISTINCT school_id, review_id, n, rating, received_time FROM held) f
+    ON f.school_id = x.school_id AND f.review_id = x.review_id AND f.n = a
+  JOIN timed l ON l.school_id = x.school_id AND l.n = b
+),
+steps AS (
+  SELECT g.rating, g.days, g.removed,
+         (SELECT count(*) FROM spans s WHERE s.rating IS NOT DISTINCT FROM g.rating AND s.days >= g.days) AS at_risk
+  FROM (SELECT rating, days, count(*) AS removed FROM spans WHERE gone GROUP BY ALL) g
+)
+SELECT rating, days, at_risk, removed,
+       (SELECT product(1 - b.removed / b.at_risk) FROM steps b
+        WHERE b.rating IS NOT DISTINCT FROM a.rating AND b.days <= a.days) AS survival
+FROM steps a
+"""
+
+SCHOOL_RESPONSE_TIMES_SQL = _TIMED + """,
+reviews AS (
+  SELECT school_id, min(n) AS a, min(CASE WHEN response IS NOT NULL THEN n END) AS b
+  FROM held GROUP BY school_id, review_id HAVING min(n) > 1
+)
+SELECT r.school_id, count(*) AS new_reviews, count(b) AS answered,
+       median(CAST(floor(epoch(y.received_time - x.received_time) / 86400) AS DOUBLE)) AS median_days
+FROM reviews r JOIN timed x ON x.school_id = r.school_id AND x.n = a
+LEFT JOIN timed y ON y.school_id = r.school_id AND y.n = b
+GROUP BY r.school_id
+"""

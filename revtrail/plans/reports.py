@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtrail.operators import changes, history, ledger, monitor, sketches, snapshots
+from revtrail.operators import changes, history, ledger, lifetimes, monitor, sketches, snapshots
+from revtrail.session import fresh_run_dir
 from revtrail.settings import DEFAULT, RunSettings
-from revtrail.sources.tables import SourceTables, scan_table as _scan
+from revtrail.sources.tables import SourceTables, Warehouse, scan_table as _scan
 
 
 def _scope(t: SourceTables, s: RunSettings, reviews_log: DataFrame | None = None) -> snapshots.Scope:
@@ -310,3 +311,22 @@ def partial_scrape_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
 
     t = SourceTables(spark, tables_dir)
     return _classify(t.file_log(), t.reviews_log())
+
+
+# -- lifetimes of reviews --------------------------------------------------------------
+
+def review_survival(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """How long reviews stay listed, by the overall rating they first showed."""
+    return lifetimes.review_survival(_scope(SourceTables(spark, tables_dir), s))
+
+
+def school_response_times(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
+    """How many new reviews each school answers, and how soon."""
+    return lifetimes.school_response_times(_scope(SourceTables(spark, tables_dir), s))
+
+
+def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history stored anew with one row per version of a review."""
+    wh = Warehouse(spark, fresh_run_dir(spark, "compact"), SourceTables(spark, tables_dir))
+    wh.append_rows(lifetimes.compact_history(wh.reviews_log()), "compact_history")
+    return wh.rows("compact_history")

@@ -252,16 +252,26 @@ class Warehouse:
         new = df.join(self.quarantine().select("file_name", "size_bytes"), ["file_name", "size_bytes"], "left_anti")
         self._append(new.select(*[f.name for f in schemas.QUARANTINE.fields]), "quarantine")
 
-    def replace_table(self, df: DataFrame, name: str) -> int:
-        """Make ``df`` the current contents of a result table (an empty frame gives an
-        empty table). The rows go to a new run folder, then the run is registered in
-        the ``results`` manifest; returns the rows written."""
+    def write_run(self, df: DataFrame, name: str) -> tuple[str, int, int]:
+        """Write ``df`` as a new run of a result table. Readers see it once it is registered
+        with ``register_runs``. Returns the table's name, the run and its row count."""
         run = new_token()
-        folder = os.path.join(self.path(name), f"run={run}")
-        df.write.mode("errorifexists").parquet(folder)
-        n = self.spark.read.schema(df.schema).parquet(folder).count()
-        self._append(self.spark.createDataFrame([(name, run, n)], RESULTS), "results")
-        return n
+        df.write.mode("errorifexists").parquet(self.run_folder(name, run))
+        return name, run, self.spark.read.schema(df.schema).parquet(self.run_folder(name, run)).count()
+
+    def run_folder(self, name: str, run: int) -> str:
+        return os.path.join(self.path(name), f"run={run}")
+
+    def register_runs(self, runs: list[tuple[str, int, int]]) -> None:
+        """Make these runs the current contents of their tables, all at once."""
+        self._append(self.spark.createDataFrame(runs, RESULTS), "results")
+
+    def append_rows(self, df: DataFrame, name: str) -> None:
+        """Add rows to a table that is read back as it was written."""
+        df.write.mode("append").parquet(self.path(name))
+
+    def rows(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
 
     def read_result(self, name: str, schema) -> DataFrame:
         """The latest registered run of a result table."""
@@ -269,7 +279,7 @@ class Warehouse:
         top = None if manifest is None else manifest.filter(F.col("name") == name).agg(F.max("run")).collect()[0][0]
         if top is None:
             return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(os.path.join(self.path(name), f"run={top}"))
+        return self.spark.read.schema(schema).parquet(self.run_folder(name, top))
 
     def landing_files(self) -> DataFrame:
         if self.base is None:

@@ -35,5 +35,6 @@ def test_history_read_with_id_columns_only(spark, job):
     for scan in scans:
         schema = re.search(r"ReadSchema: (struct<[^\n]*>)", scan).group(1)
         assert set(re.findall(r"(\w+):", schema)) <= {"file_log_id", "school_id", "review_id", "stage_id"}
+        assert "GreaterThanOrEqual(file_log_id," in scan and "LessThanOrEqual(file_log_id," in scan
     for scan in _scans(plan, "file_log"):
         assert "EqualTo(enabled,1)" in scan

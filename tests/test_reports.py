@@ -50,6 +50,8 @@ CHECKED = {
     "review_id_list": report_sql.REVIEW_ID_LIST_SQL,
     "lookup_reviews": report_sql.LOOKUP_REVIEWS_SQL,
     "scan_table": report_sql.SCAN_TABLE_SQL,
+    "review_survival": report_sql.REVIEW_SURVIVAL_SQL,
+    "school_response_times": report_sql.SCHOOL_RESPONSE_TIMES_SQL,
 }
 
 
