@@ -30,6 +30,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,7 @@ MAGIC = b"IDS1"
 BLOCK_IDS = 1 << 20
 MOST_LANES = 4096
 CONTEXT_BITS = 20
+MOST_WORDS = 500_000  # known words are forgotten beyond this
 SCALE = 16  # probabilities are whole multiples of 2 ** -16
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 WORD = np.uint64(16)
@@ -232,13 +234,52 @@ def read_block(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(known, "<i8", docs), np.frombuffer(known, "<u4", docs, 8 * docs).astype(np.int64), ids
 
 
+class WordIds:
+    """Token ids of whole texts, put together from those of their words.
+
+    White space parts tokens, so each distinct stretch between blanks is encoded once and
+    its ids are copied from then on.
+    """
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ends, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        found = []
+        for low in range(0, len(words), 10_000):
+            found += [x.ids for x in self.tokenizer.encode_batch_fast(words[low:low + 10_000], add_special_tokens=False)]
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64)])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        # the tokenizer ignores case and parts a word from the point or comma after it
+        plain = pc.ascii_lower(pc.replace_substring(texts.fill_null(""), "\n", " "))
+        pieces = pc.split_pattern(pc.replace_substring_regex(plain, r"([a-z0-9])([.,])( |$)", r"\1 \2 "), " ")
+        words = pieces.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self.number) > MOST_WORDS:
+            self.forget()
+        self.learn([w for w in distinct if w not in self.number])
+        which = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        begin, size = self.ends[which], self.ends[which + 1] - self.ends[which]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
+        borders = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy())])
+        return np.split(ids, ends[borders[1:-1]])
+
+
 def write_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Rows (part, doc_id, text) sorted by these -> part, block, n_ids, data."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, np.ndarray] = {}
+    words = WordIds(Tokenizer.from_str(tokenizer_json))
     end = np.array([end_id], np.int64)
     part, block, size, held = None, 0, 0, []
 
@@ -250,21 +291,14 @@ def write_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id:
 
     for batch in batches:
         for low in range(0, len(batch), 500):
-            parts, names, texts = (c.to_pylist() for c in batch.slice(low, 500).columns)
-            # white space parts tokens, so each distinct stretch between blanks is encoded once
-            pieces = [(x or "").replace("\n", " ").split(" ") for x in texts]
-            new = list(set().union(*pieces) - known.keys())
-            for piece, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[piece] = found.ids
-            for p, name, own in zip(parts, names, pieces):
+            parts, names, texts = batch.slice(low, 500).columns
+            for p, name, own in zip(parts.to_pylist(), names.to_pylist(), words.encode(texts)):
                 if held and (p != part or size >= BLOCK_IDS):
                     yield done()
                     block, size, held = (block + 1 if p == part else 0), 0, []
                 part = p
-                held.append((name, np.concatenate([np.fromiter(chain.from_iterable(map(known.__getitem__, own)), np.int64), end])))
+                held.append((name, np.concatenate([own, end])))
                 size += len(held[-1][1])
-            if len(known) > 500_000:
-                known.clear()
     if held:
         yield done()
 
