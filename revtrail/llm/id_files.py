@@ -25,7 +25,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -243,16 +243,25 @@ class WordIds:
 
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
+        # letters that no normalisation changes, as the model spells them
+        letters = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+        self.spelling = {ord(x): tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters}
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.ends, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int64)
 
-    def learn(self, words: list[str]) -> None:
-        found = []
-        for low in range(0, len(words), 10_000):
-            found += [x.ids for x in self.tokenizer.encode_batch_fast(words[low:low + 10_000], add_special_tokens=False)]
+    def learn(self, words: list[str], plain: np.ndarray) -> None:
+        """Encode new words; ``plain`` marks those that consist of the letters above, which
+        go straight to the model."""
+        model, spelling = self.tokenizer.model, self.spelling
+        found = [[t.id for t in model.tokenize(w.translate(spelling))] if easy else None for w, easy in zip(words, plain.tolist())]
+        others = np.flatnonzero(~plain).tolist()
+        for low in range(0, len(others), 10_000):
+            some = others[low:low + 10_000]
+            for k, x in zip(some, self.tokenizer.encode_batch_fast([words[k] for k in some], add_special_tokens=False)):
+                found[k] = x.ids
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64)])
@@ -265,7 +274,9 @@ class WordIds:
         distinct = words.dictionary.to_pylist()
         if len(self.number) > MOST_WORDS:
             self.forget()
-        self.learn([w for w in distinct if w not in self.number])
+        new = np.fromiter((w not in self.number for w in distinct), bool, len(distinct))
+        plain = pc.match_substring_regex(words.dictionary, "^[a-zà-öø-ÿ]+$").to_numpy(zero_copy_only=False)
+        self.learn(list(compress(distinct, new)), plain[new])
         which = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         begin, size = self.ends[which], self.ends[which + 1] - self.ends[which]
         ends = np.concatenate([[0], np.cumsum(size)])
