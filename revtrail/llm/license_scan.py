@@ -4,7 +4,8 @@ A logistic regression over word pairs learns the families from the wording of th
 notices, and ordinary paragraphs as a class of their own. It is sparse, so most pairs of
 a paragraph carry no weight and scoring is a join with a small table. A prediction is
 confirmed by the share of a notice of that family that the paragraph repeats; without
-that, the licence counts as unknown. Only built-in Spark functions and Spark's own
+that, the licence counts as unknown. A paragraph is a line, or a run of lines that repeats
+a notice wrapped over them. Only built-in Spark functions and Spark's own
 trainer are used.
 """
 
@@ -46,6 +47,7 @@ ORDINARY = "none"
 SAMPLE = 20_000  # ordinary paragraphs that the model is fitted on, at most
 CONFIRMED = 0.6  # share of a notice's word pairs that confirms its family
 LEAST_PROBABILITY = 0.5
+MOST_LINES = 8  # the longest notice has 150 characters, so this covers lines of 20 and more
 
 
 def word_pairs(text: Column) -> Column:
@@ -93,11 +95,34 @@ def fit_weights(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.createDataFrame(found, "pair string, family string, weight double")
 
 
+def wrapped_pairs(hits: DataFrame, wording: DataFrame) -> DataFrame:
+    """``hits`` (doc_key, pos, pair, weights) of every run of 2 to MOST_LINES lines, with its
+    first line as pos and its length as lines. Only texts that hold enough of a notice's
+    word pairs anywhere can have such a run, so the others are left out."""
+    known = wording.select(F.collect_list("pairs").alias("notices"))
+    held = hits.groupBy("doc_key").agg(F.collect_set("pair").alias("held")).crossJoin(F.broadcast(known)).where(
+        F.exists("notices", lambda n: F.size(F.array_intersect(n, "held")) >= CONFIRMED * F.size(n))).select("doc_key")
+    runs = hits.join(held, "doc_key", "left_semi").withColumn("lines", F.explode(F.sequence(F.lit(2), F.lit(MOST_LINES))))
+    starts = F.sequence(F.greatest(F.col("pos") - F.col("lines") + 1, F.lit(0)), F.col("pos"))
+    return runs.select("doc_key", F.explode(starts).alias("pos"), "lines", "pair", "weights").groupBy(
+        "doc_key", "pos", "lines", "pair").agg(F.first("weights").alias("weights"))
+
+
+def without_overlaps(found: DataFrame) -> DataFrame:
+    """Of paragraphs that share lines, the one that repeats most of a notice; then the shortest."""
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("confirmed_by")).alias("rank"), "lines", "pos", "family", "probability", "confirmed_by")))
+    apart = lambda a, b: (a["pos"] + a["lines"] <= b["pos"]) | (b["pos"] + b["lines"] <= a["pos"])
+    kept = F.aggregate("ranked", F.filter("ranked", lambda x: F.lit(False)), lambda kept, x: F.when(
+        F.forall(kept, lambda k: apart(k, x)), F.concat(kept, F.array(x))).otherwise(kept))
+    return found.groupBy("doc_key").agg(ranked.alias("ranked")).select("doc_key", F.inline(kept)).drop("rank")
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """Every line that reads like a licence notice: doc_id, pos, family, probability,
     confirmed_by (share of the closest notice of the family that it repeats) and line.
 
-    The family is ``unknown`` where that share is under 0.6. Null and empty texts have no
+    A notice that is wrapped over up to eight lines is one row, with the number of its
+    first line as pos and all its lines as line. The family is ``unknown`` where that share is under 0.6. Null and empty texts have no
     lines to report. Repeated rows are reported once for each row. Whole texts are read.
     """
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), F.col("text").cast("string").alias("text"))
@@ -109,16 +134,18 @@ def scan(docs: DataFrame) -> DataFrame:
                .agg(F.map_from_entries(F.collect_list(F.when(F.col("family").isNotNull(), F.struct("family", "weight")))).alias("weights")))
     # the weight table has at most as many rows as the notices have word pairs
     hits = stored(paragraph_pairs(keyed).join(F.broadcast(telling), "pair").groupBy("doc_key", "pos", "pair").agg(F.first("weights").alias("weights")), "licence-hits")
-    enough = hits.groupBy("doc_key", "pos").agg(F.collect_set("pair").alias("pairs"), F.collect_list("weights").alias("weights"))
+    paragraphs = hits.withColumn("lines", F.lit(1)).unionByName(wrapped_pairs(hits, wording))
+    enough = paragraphs.groupBy("doc_key", "pos", "lines").agg(F.collect_set("pair").alias("pairs"), F.collect_list("weights").alias("weights"))
     scores = (enough.crossJoin(F.broadcast(bases)).withColumn("score", F.col("base") + F.aggregate(
         "weights", F.lit(0.0), lambda total, w: total + F.coalesce(F.element_at(w, F.col("family")), F.lit(0.0)))))
-    best = scores.groupBy("doc_key", "pos").agg(
+    best = scores.groupBy("doc_key", "pos", "lines").agg(
         F.max_by("family", "score").alias("family"), F.max("score").alias("top"), F.collect_list("score").alias("all"), F.first("pairs").alias("pairs"))
     sure = best.withColumn("probability", 1 / F.aggregate("all", F.lit(0.0), lambda t, s: t + F.exp(s - F.col("top")))).where(
         (F.col("family") != ORDINARY) & (F.col("probability") >= LEAST_PROBABILITY))
     wording = wording.groupBy("family").agg(F.collect_list("pairs").alias("notices"))
     share = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, "pairs")) / F.size(n)))
     named = sure.join(F.broadcast(wording), "family").withColumn("confirmed_by", share)
+    named = without_overlaps(named.where((F.col("lines") == 1) | (F.col("confirmed_by") >= CONFIRMED)))
     return keyed.join(named, "doc_key").select(
         "doc_id", "pos", F.when(F.col("confirmed_by") >= CONFIRMED, F.col("family")).otherwise("unknown").alias("family"),
-        "probability", "confirmed_by", F.element_at(F.split("text", "\n"), F.col("pos") + 1).alias("line"))
+        "probability", "confirmed_by", F.array_join(F.slice(F.split("text", "\n"), F.col("pos") + 1, F.col("lines")), "\n").alias("line"))
