@@ -11,14 +11,17 @@ from revtrail.llm import (
     byte_bpe,
     edit_fingerprint,
     id_files,
+    importance_resample,
     license_scan,
     line_dedup,
+    prefix_trie,
     shingle_join,
     source_mix,
     toxicity,
     vector_search,
+    voronoi_join,
 )
-from revtrail.llm.storage import new_folder
+from revtrail.llm.storage import new_folder, stored
 from revtrail.llm.token_rollup import TokenRollup
 
 
@@ -101,3 +104,29 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of the documents, written to packed files and read back from them."""
     return id_files.id_file_summary(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 highest integer inner products for every fiftieth vector id."""
+    return voronoi_join.top_scores(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of all documents, and the tenth drawn for its likeness to the benchmark texts."""
+    return importance_resample.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def trie_of_conversations(conversations: DataFrame, most: int = prefix_trie.TASK_NODES) -> DataFrame:
+    """The prefix trie of conversations that take up to three first turns from another one.
+
+    In each run of twenty ids, the first conversation lends its opening to the others; how
+    many turns a conversation takes depends on a checksum of its id.
+    """
+    turns = stored(prefix_trie.numbered_turns(conversations), "numbered-turns")
+    rebuilt = prefix_trie.share_openings(turns, F.col("conv_id") - F.col("conv_id") % 20, F.crc32(F.col("conv_id").cast("string")) % 4)
+    return prefix_trie.prefix_trie(rebuilt, turns.select("conv_id").distinct(), most)
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with totals for all that follow it."""
+    return trie_of_conversations(table(spark, tables_dir, "conversations"))
