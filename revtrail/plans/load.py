@@ -107,8 +107,10 @@ def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT,
         pages.select("file_log_id", "position", "stage_id"), ["file_log_id", "position"]).select(
         "file_log_id", "stage_id", "position", "reason")
     warehouse.write_rejects(too_long.unionByName(key_rejects), attempt)
-    # the batch's rows become current for its file ids only now
-    warehouse.commit_attempt(ids, attempt)
+    # the batch's rows become current for its file ids only now; an unreadable file keeps
+    # what an earlier load stored for it
+    readable = [int(r[0]) for r in parsed.filter("parse_ok").select("file_log_id").collect()]
+    warehouse.commit_attempt(readable, attempt)
 
     # 6. completion and volume gate (the commit)
     per_file = stage.groupBy("file_log_id").agg(F.sum("loaded_reviews").alias("_loaded"))
@@ -178,8 +180,12 @@ def run_retry(warehouse: Warehouse, landing: DataFrame, s: RunSettings = DEFAULT
         F.max("status").alias("_best"))
     stuck = by_name.filter(F.col("_best") == 0).drop("_best")
     keyed = cut_lineage(landing.drop("content").join(stuck, "file_name"))
-    outcome = load_files(warehouse, keyed, s, landing=landing)
-    ids = [int(r[0]) for r in outcome.select("file_log_id").collect()]  # one per retried file
+    return with_stored_reviews(warehouse, load_files(warehouse, keyed, s, landing=landing))
+
+
+def with_stored_reviews(warehouse: Warehouse, outcome: DataFrame) -> DataFrame:
+    """Outcomes of loads with the number of history rows that each file has now."""
+    ids = [int(r[0]) for r in outcome.select("file_log_id").collect()]  # one per tried file
     # the literal id list reaches the scans: partitions and row groups are pruned
     after = (warehouse.reviews_log().filter(F.col("file_log_id").isin(ids))
              .groupBy("file_log_id").agg(F.count(F.lit(1)).cast("bigint").alias("_n")))

@@ -33,12 +33,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def local_path(path: str) -> str:
+    """A mounted folder's path without the scheme ``file:``; other addresses unchanged."""
+    return path.removeprefix("file:")
+
+
 def fresh_run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the shared checkpoint root for one run's tables."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "revtrail", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(local_path(checkpoint_root(spark)), "revtrail", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def has_at_most(df: DataFrame, limit: int) -> bool:

@@ -270,8 +270,12 @@ class Warehouse:
         """Add rows to a table that is read back as it was written."""
         df.write.mode("append").parquet(self.path(name))
 
-    def rows(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def rows(self, name: str, schema: str | None = None) -> DataFrame:
+        """Such a table; with a schema, one that was never written is empty."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        own = self._read_own(name, schema)
+        return self._empty(schema) if own is None else own
 
     def read_result(self, name: str, schema) -> DataFrame:
         """The latest registered run of a result table."""
