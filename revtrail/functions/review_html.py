@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -180,16 +181,20 @@ def _minute(text):
     return t.replace(second=0, microsecond=0)
 
 
+def _parse(html: str) -> _Node:
+    builder = _TreeBuilder()
+    builder.feed(html)
+    builder.close()
+    return builder.root
+
+
 def parse_reviews(html: str | None, markup: ReviewMarkup = DEFAULT_MARKUP) -> list[tuple]:
     """The review records of one page as tuples of the 14 fields, in document order."""
     if not html:
         return []
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
     out = []
     sels = markup.fields
-    for rec in _records(builder.root, markup):
+    for rec in _records(_parse(html), markup):
         found: dict = {}
         for d in _descendants(rec):
             for name, sel in sels.items():
@@ -245,6 +250,25 @@ def extract_review_batches(batches: Iterator[pa.RecordBatch], html_col: str,
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
+def record_markers(html: str, markup: ReviewMarkup = DEFAULT_MARKUP) -> Iterator[set[str]]:
+    """For each record of a page, its elements as ``tag.class``, or the tag without a class."""
+    for rec in _records(_parse(html), markup):
+        yield {f"{d.tag}.{c}" if c else d.tag for d in _descendants(rec) for c in d.classes or [""]}
+
+
+def count_markers_in_batches(batches: Iterator[pa.RecordBatch], html_col: str) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of pages in; per file, how many records hold each marker, and under a
+    null marker how many records there are."""
+    for batch in batches:
+        counts: Counter = Counter()
+        for name, html in zip(batch.column("file_name").to_pylist(), batch.column(html_col).to_pylist()):
+            for markers in record_markers(html):
+                counts.update((name, marker) for marker in [None, *markers])
+        names, markers = zip(*counts) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(markers, pa.string()), pa.array(counts.values(), pa.int64())],
+                                         names=["file_name", "marker", "records"])
+
+
 class ReviewsTableFunction:
     """SQL table function: the review records of one HTML value (no rows for null or
     empty input), as ``ordinal`` plus the 14 fields."""

@@ -164,3 +164,21 @@ def latest_loads(file_log: DataFrame, k: int = 1000) -> DataFrame:
     w = Window.orderBy(F.col("processed_date").desc(), F.col("file_log_id").desc())
     return top.select("file_log_id", "file_name", "processed_date", "status", "enabled",
                       F.row_number().over(w).cast("bigint").alias("position"))
+
+
+def ledger_versions(file_log: DataFrame, repaired_at: dt.datetime) -> DataFrame:
+    """The ledger as versions that hold from a time on, after a repair of its flags.
+
+    A row holds from its processing time. The repair enables completed files; each row that
+    it changes gets one more version, and none is overwritten.
+    """
+    given = file_log.select(*LEDGER, F.col("processed_date").alias("holds_from"))
+    before = given.filter(F.col("holds_from") <= ts_ntz(repaired_at))
+    changed = enable_completed(before.filter("not (enabled <=> 1)")).filter("enabled = 1")
+    return given.unionByName(changed.withColumn("holds_from", ts_ntz(repaired_at)))
+
+
+def ledger_as_known(versions: DataFrame, known_at: dt.datetime) -> DataFrame:
+    """The latest version of each file id that held at a time."""
+    held = versions.filter(F.col("holds_from") <= ts_ntz(known_at))
+    return held.groupBy("file_log_id").agg(F.max_by(F.struct(*LEDGER), "holds_from").alias("row")).select("row.*")

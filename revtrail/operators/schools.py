@@ -73,3 +73,27 @@ def school_name_variants(pages: DataFrame, schools: DataFrame) -> DataFrame:
     per = per.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy("name_key")).cast("bigint"))
     out = join_small(per, school_keys(schools), "name_key", "left")
     return out.select("school_name", "name_key", "school_id", "pages", "spellings")
+
+
+def renamed_schools(history: DataFrame) -> DataFrame:
+    """Pairs of schools that share review ids: renamed, duplicate or cross-listed.
+
+    ``history`` has school_id, file_log_id and review_id. The school that shows up first
+    comes first. Schools meet on the review ids they share, each counted once per school.
+    """
+    span = history.groupBy("school_id").agg(F.min("file_log_id").alias("first"), F.max("file_log_id").alias("last"))
+    ids = history.select("school_id", "review_id").filter("review_id is not null").distinct()
+    sizes = ids.groupBy("school_id").agg(F.count(F.lit(1)).alias("reviews"))
+    # most ids belong to one school and leave here
+    of_id = ids.groupBy("review_id").agg(F.sort_array(F.collect_list("school_id")).alias("schools")).filter(F.size("schools") > 1)
+    met = of_id.select(F.posexplode("schools").alias("at", "a"), "schools").select("a", F.explode(F.slice("schools", F.col("at") + 2, F.size("schools"))).alias("b"))
+    shared = met.groupBy("a", "b").agg(F.count(F.lit(1)).cast("bigint").alias("shared_reviews"))
+    known = span.join(sizes, "school_id")
+    side = lambda name: known.select(F.col("school_id").alias(name), F.struct("first", "school_id", "last", "reviews").alias(f"{name}_school"))
+    pairs = join_small(join_small(shared, side("a"), "a"), side("b"), "b")
+    pairs = pairs.select("shared_reviews", F.least("a_school", "b_school").alias("one"), F.greatest("a_school", "b_school").alias("two"))
+    pairs = pairs.withColumns({"share": F.col("shared_reviews") / F.col("one.reviews"), "other_share": F.col("shared_reviews") / F.col("two.reviews")})
+    relation = (F.when((F.col("share") < 0.5) & (F.col("other_share") < 0.5), "cross_listed")
+                .when(F.col("one.last") < F.col("two.first"), "renamed").otherwise("duplicate"))
+    return pairs.select(F.col("one.school_id").alias("school_id"), F.col("two.school_id").alias("other_school_id"), "shared_reviews",
+                        "share", "other_share", relation.alias("relation"))

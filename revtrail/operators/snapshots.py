@@ -36,6 +36,11 @@ def reviews_in_scope(reviews_log: DataFrame, eligible: DataFrame) -> DataFrame:
     return join_small(reviews_log, eligible.select("file_log_id"), "file_log_id", "left_semi")
 
 
+def enabled_history(file_log: DataFrame, reviews_log: DataFrame) -> DataFrame:
+    """History rows of all enabled files, whenever they were received."""
+    return join_small(reviews_log, file_log.filter("enabled = 1").select("file_log_id").distinct(), "file_log_id", "left_semi")
+
+
 def presence(scoped: DataFrame) -> DataFrame:
     """One row per (school, file, review) present, with the number of stored copies.
 

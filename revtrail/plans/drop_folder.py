@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revtrail import schemas
 from revtrail.functions.columns import ts_ntz
-from revtrail.operators import ledger, schools as school_ops
+from revtrail.operators import ledger, markup, schools as school_ops
 from revtrail.operators.extraction import extract_reviews as _extract, extract_reviews_sql as _extract_sql
 from revtrail.operators.review_keys import enforce_review_keys as _enforce
 from revtrail.plans.load import _ordered_pages, _warehouse, load_files
@@ -99,7 +99,8 @@ def preview_snapshot(spark: SparkSession, tables_dir: str, school_id: int = 1, s
     t = SourceTables(spark, tables_dir)
     name = t.schools().filter(F.col("school_id") == school_id).select("school_name").collect()
     school = name[0][0] if name else None
-    return drop.preview_snapshot(_parsed(spark, tables_dir), school, s.preview_length)
+    pages = drop.preview_snapshot(_parsed(spark, tables_dir), school, s.preview_length)
+    return pages if school is not None else pages.limit(0)
 
 
 def extract_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +115,12 @@ def extract_reviews_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _extract_sql(spark, view, keys=["file_name", "position"])
 
 
+def markup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which markup of review records appears or vanishes from file to file."""
+    files = SourceTables(spark, tables_dir).landing_files().select("file_name", "last_write_time")
+    return markup.markup_drift(_pages(spark, tables_dir), files)
+
+
 # -- schools ---------------------------------------------------------------------------
 
 def resolve_school_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

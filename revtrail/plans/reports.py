@@ -7,10 +7,14 @@ DataFrame. Settings (report window, threshold) come from ``revtrail.settings``.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtrail.operators import changes, history, ledger, lifetimes, monitor, sketches, snapshots
+from revtrail.functions.columns import ts_ntz
+from revtrail.operators import changes, history, ledger, lifetimes, monitor, review_texts, schools, sketches, snapshots, volume_levels as levels
 from revtrail.session import fresh_run_dir
 from revtrail.settings import DEFAULT, RunSettings
 from revtrail.sources.tables import SourceTables, Warehouse, scan_table as _scan
@@ -330,3 +334,45 @@ def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, fresh_run_dir(spark, "compact"), SourceTables(spark, tables_dir))
     wh.append_rows(lifetimes.compact_history(wh.reviews_log()), "compact_history")
     return wh.rows("compact_history")
+
+
+# -- the whole history ------------------------------------------------------------------
+
+def renamed_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schools that go on under a new name or are listed under two."""
+    t = SourceTables(spark, tables_dir)
+    return schools.renamed_schools(snapshots.enabled_history(t.file_log(), t.reviews_log()).select("school_id", "file_log_id", "review_id"))
+
+
+def reposted_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost reviews, and under which id their text was posted again."""
+    t = SourceTables(spark, tables_dir)
+    return review_texts.reposted_reviews(t.file_log(), t.reviews_log())
+
+
+def lost_review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words typical of reviews that vanished, against those still listed."""
+    t = SourceTables(spark, tables_dir)
+    return review_texts.lost_review_words(t.file_log(), t.reviews_log())
+
+
+def volume_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of completed files with a steady number of reviews."""
+    t = SourceTables(spark, tables_dir)
+    return levels.volume_levels(t.file_log(), t.reviews_log())
+
+
+REPORT_DATES = tuple(dt.datetime(*day) for day in ((2025, 10, 1), (2026, 1, 1), (2026, 4, 1), (2026, 7, 1), (2026, 7, 3)))
+
+
+def report_as_known(spark: SparkSession, tables_dir: str, dates: tuple[dt.datetime, ...] = REPORT_DATES,
+                    repaired_at: dt.datetime = dt.datetime(2026, 7, 2), s: RunSettings = DEFAULT) -> DataFrame:
+    """The differences report as a run on each date saw it, though flags were repaired since."""
+    t = SourceTables(spark, tables_dir)
+    versions = ledger.ledger_versions(t.file_log(), repaired_at)
+
+    def report(known_at: dt.datetime) -> DataFrame:
+        scope = snapshots.Scope(ledger.ledger_as_known(versions, known_at), t.reviews_log(), known_at, s.window_months)
+        return changes.differences_report(scope, t.schools()).select(ts_ntz(known_at).alias("known_at"), "*")
+
+    return reduce(DataFrame.unionByName, map(report, dates))
