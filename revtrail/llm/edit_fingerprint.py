@@ -18,18 +18,24 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from revtrail.llm.components import connected_components
 from revtrail.llm.ordering import range_bounds
+from revtrail.llm.storage import stored
 
 SAMPLES = 64  # steps kept of each doubling
 PERIOD = 8191  # the shared random bits repeat after so many steps
 CHANCE = 0.13  # agreement of characters of unrelated texts
 CHUNK_CHARS = 4_000_000
+BANDS, BAND_SLOTS = 16, 8  # samples of a fingerprint by which texts meet, and their size
+WALKS = 3  # after an edit, one walk in ten does not fall into step again; others then do
 NO_ID = -(1 << 63)  # stands for a missing doc_id while sorting
 
 
-def _bits() -> np.ndarray:
-    bits = np.random.default_rng(20160).integers(0, 2, (PERIOD, 256)).astype(np.int64)
+def _bits(number: int = 0) -> np.ndarray:
+    """The random bits of a walk; other numbers give independent walks."""
+    bits = np.random.default_rng(20160 + number).integers(0, 2, (PERIOD, 256)).astype(np.int64)
     bits[:, 0] = 0  # the end mark holds the walk
     return bits
 
@@ -41,13 +47,18 @@ def sampled_steps(octaves: int) -> np.ndarray:
         np.sort(rng.choice(SAMPLES << k, SAMPLES, replace=False)) + (SAMPLES << k) for k in range(octaves - 1)])
 
 
+def octaves_of(chars: int) -> int:
+    """Doublings that a walk through so many characters takes part in; most end earlier."""
+    return max(0, (-(-3 * chars // SAMPLES) - 1).bit_length()) + 1 if chars else 1
+
+
 def walk(texts: list[str], bits: np.ndarray) -> np.ndarray:
-    """One row of sampled characters (1 to 15, 0 after the end) for each text."""
-    longest = max(map(len, texts), default=0)
-    octaves = 1
-    while SAMPLES << (octaves - 1) < 3 * longest:
-        octaves += 1
-    steps = sampled_steps(octaves)
+    """One row of sampled characters (1 to 15, 0 after the end) for each text.
+
+    How far a text is walked depends on its own length alone, not on the texts beside it.
+    """
+    own = np.array([octaves_of(len(x)) for x in texts], int)
+    steps = sampled_steps(int(own.max(initial=1)))
     found = np.zeros((len(texts), len(steps)), np.uint8)
     code = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.uint32)
     symbol = np.where(code > 0, (code * np.uint32(2654435761) >> np.uint32(20)) % 255 + 1, 0).astype(np.uint8)
@@ -68,6 +79,7 @@ def walk(texts: list[str], bits: np.ndarray) -> np.ndarray:
                 at, lane = at[going], lane[going]
                 if not len(lane):
                     break
+    found[np.arange(len(steps)) >= SAMPLES * own[:, None]] = 0
     return found
 
 
@@ -85,6 +97,80 @@ def as_text(row: np.ndarray) -> str:
     return row.tobytes().hex()[1::2].rstrip("0")
 
 
+def band_keys(row: np.ndarray, octaves: int) -> list[int]:
+    """Hashes of small samples of a fingerprint's characters.
+
+    Samples come from the last doublings, which hold most of the text. A text whose near
+    copy may have one doubling more or less has keys for both.
+    """
+    keys = []
+    for level in {octaves, max(1, octaves - 1)}:
+        slots = np.arange(max(0, level - 3) * SAMPLES, max(1, level - 1) * SAMPLES)
+        rng = np.random.default_rng(level)
+        for band in range(BANDS):
+            picked = row[rng.choice(slots, BAND_SLOTS, replace=False)]
+            if picked.any():
+                digest = hashlib.blake2b(bytes([level, band]) + picked.tobytes(), digest_size=8)
+                keys.append(int.from_bytes(digest.digest(), "little", signed=True))
+    return keys
+
+
+def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """item and text in; item, walk, fingerprint and band keys out, for each walk."""
+    walks = [_bits(number) for number in range(WALKS)]
+    for batch in batches:
+        texts, low = batch.column("text").to_pylist(), 0
+        while low < len(texts):
+            high, size = low, 0
+            while high < len(texts) and (high == low or size + len(texts[high]) <= CHUNK_CHARS):
+                size += len(texts[high])
+                high += 1
+            for number, bits in enumerate(walks):
+                found = walk(texts[low:high], bits)
+                yield pa.RecordBatch.from_pydict({
+                    "item": batch.column("item").slice(low, high - low), "walk": pa.array([number] * (high - low), pa.int32()),
+                    "fingerprint": pa.array(map(as_text, found), pa.string()),
+                    "keys": pa.array([band_keys(row, octaves_of(len(x))) for row, x in zip(found, texts[low:high])], pa.list_(pa.int64()))})
+            low = high
+
+
+def read_marks(fingerprints: pd.Series) -> np.ndarray:
+    """Fingerprints back as rows of sampled characters."""
+    width = -(-max(map(len, fingerprints), default=1) // SAMPLES) * SAMPLES or SAMPLES
+    return np.array([[int(c, 16) for c in x.ljust(width, "0")] for x in fingerprints], np.uint8).reshape(len(fingerprints), width)
+
+
+def similar_texts(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """Classes of texts that differ by few edits: doc_id and class_id, the smallest doc_id of
+    its class, for every row with a doc_id.
+
+    Every text takes three independent walks. Texts meet if a small sample of their
+    fingerprints agrees, and are linked if the whole fingerprints of a walk are alike by
+    ``least`` or more, which stands for edits in up to about a twentieth of the characters.
+    Each is held against the first text of its sample only; others of a class are reached
+    through it. Equal texts are one text from the start. Empty and null texts form a class.
+    Rows that share a doc_id may be in different classes.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("item"), text.alias("text"))
+    marked = stored(rows.select("item", "text").dropDuplicates(["item"]).mapInArrow(banded, "item long, walk int, fingerprint string, keys array<long>"), "banded")
+    keyed = marked.select("item", "walk", F.explode("keys").alias("key"))
+    firsts = keyed.groupBy("walk", "key").agg(F.min("item").alias("low"), F.count("*").alias("n")).where("n > 1")
+    pairs = keyed.join(firsts, ["walk", "key"]).where("item != low").select("item", "low", "walk").distinct()
+
+    @F.pandas_udf(DoubleType())
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        marks = read_marks(pd.concat([a, b]))
+        return pd.Series(likeness(marks[:len(a)], marks[len(a):]))
+
+    marks = marked.select("item", "walk", "fingerprint")
+    both = pairs.join(marks, ["item", "walk"]).join(marks.toDF("low", "walk", "other"), ["low", "walk"])
+    links = both.where(alike("fingerprint", "other") >= least).select(F.col("item").alias("a"), F.col("low").alias("b"))
+    classes = connected_components(links).toDF("item", "class")
+    placed = stored(rows.select("doc_id", "item").join(classes, "item", "left").select("doc_id", F.coalesce("class", "item").alias("class")), "placed-texts")
+    return placed.join(placed.groupBy("class").agg(F.min("doc_id").alias("class_id")), "class").select("doc_id", "class_id")
+
+
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (part, copied, doc_id, text) sorted by these -> the result for every row that
     is no copy. The row after each is the next document."""

@@ -55,7 +55,8 @@ def nearest_in_block(key, queries: pd.DataFrame, rows: pd.DataFrame, k: int) ->
             about[names[:, None] == ids] = -np.inf
             least = about - error
             floor = np.partition(least, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(tile), -np.inf)
-            for name, vector, left in zip(names, wanted, (about + error >= floor[:, None]) & (about > -np.inf)):
+            # a bound that is too large for a number leaves nothing out
+            for name, vector, left in zip(names, wanted, ~(about + error < floor[:, None]) & (names[:, None] != ids)):
                 left = np.flatnonzero(left)
                 score = (vectors[left] * vector).sum(1)
                 best = np.lexsort((ids[left], -score))[:k]
