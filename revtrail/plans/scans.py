@@ -20,6 +20,9 @@ from revtrail.sources import landing as drop
 from revtrail.sources.tables import SourceTables, Warehouse
 
 
+QUARANTINED_BYTES = "file_name string, scan_time timestamp_ntz, content binary, digest string"
+
+
 def judged_sightings(scans: DataFrame) -> DataFrame:
     """file_name, scan_time and reason of every json-named file in ``scans``; the reason is
     null for a readable one. Equal content is parsed once, however many scans found it."""
@@ -32,10 +35,13 @@ def judged_sightings(scans: DataFrame) -> DataFrame:
 
 def update_quarantine(warehouse: Warehouse, scans: DataFrame) -> None:
     """Add what ``scans`` shows to the warehouse's sightings, and keep the bytes of each
-    file's latest unreadable version. A scan that was added before changes nothing."""
+    file's latest unreadable version, once for as long as it stays unchanged. A scan that was
+    added before changes nothing."""
     seen = cut_lineage(judged_sightings(scans))
-    latest = seen.filter("reason is not null").groupBy("file_name").agg(F.max("scan_time").alias("scan_time"))
-    bad = scans.select("file_name", "scan_time", "content").join(latest, ["file_name", "scan_time"], "left_semi")
+    latest = seen.filter("reason is not null").groupBy("file_name").agg(
+        F.max("scan_time").alias("scan_time"), F.max_by("digest", "scan_time").alias("digest"))
+    new = cut_lineage(latest.join(warehouse.rows("quarantined_bytes", QUARANTINED_BYTES), ["file_name", "digest"], "left_anti"))
+    bad = scans.select("file_name", "scan_time", "content").join(new, ["file_name", "scan_time"])
     warehouse.append_rows(bad.dropDuplicates(["file_name", "scan_time"]), "quarantined_bytes")
     warehouse.append_rows(seen, "sightings")
 

@@ -10,8 +10,8 @@ import pytest
 
 from revtrail.functions.review_html import parse_reviews
 from revtrail.functions.snapshot_json import parse_snapshot
-from revtrail.plans import drop_folder
-from tests.conftest import tables_dir
+from revtrail.plans import drop_folder, report_sql
+from tests.conftest import assert_same, tables_dir
 
 
 def _landing(folder):
@@ -153,6 +153,22 @@ LANDING_CHECKED = {
 @pytest.mark.parametrize("name", sorted(LANDING_CHECKED))
 def test_drop_folder_job_matches_expected_sql(spark, name, folder):
     from revtrail.sources import landing_sql
-    from tests.conftest import assert_same
     d = tables_dir(folder)
     assert_same(getattr(drop_folder, name)(spark, d), d, getattr(landing_sql, LANDING_CHECKED[name]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listed_filtered_and_registered_files(spark, folder):
+    d = tables_dir(folder)
+    assert_same(drop_folder.list_files(spark, d), d, report_sql.LIST_FILES_SQL)
+    assert_same(drop_folder.filter_files(spark, d), d, report_sql.FILTER_FILES_SQL)
+    assert_same(drop_folder.register_files(spark, d), d, """
+        SELECT (SELECT coalesce(max(file_log_id), 0) FROM file_log) + row_number() OVER (ORDER BY last_write_time, file_name),
+               file_name, TIMESTAMP '2026-07-01 06:00:00', last_write_time, 0, 0
+        FROM landing_files WHERE lower(file_name) LIKE '%.json%' AND file_name NOT IN (SELECT file_name FROM file_log)""")
+
+
+def test_preview_of_an_unknown_school_is_empty(spark):
+    d = tables_dir("sf0.001")
+    assert drop_folder.preview_snapshot(spark, d, school_id=-5).count() == 0
+    assert drop_folder.preview_snapshot(spark, d).count() > 0

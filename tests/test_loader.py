@@ -14,7 +14,7 @@ from revtrail.plans.load import run_ingest, run_retry
 from revtrail.settings import DEFAULT
 from revtrail.sources import landing as drop
 from revtrail.sources.tables import SourceTables, Warehouse
-from tests.helpers import page, review_div, snapshot, write_tables
+from tests.helpers import T0, page, review_div, snapshot, write_tables
 
 SMALL = dataclasses.replace(DEFAULT, min_reviews=3)
 
@@ -166,6 +166,16 @@ def test_ids_continue_after_existing(spark):
     assert stage_ids == [1, 2]
 
 
+def test_retry_of_an_unreadable_file_keeps_its_partial_history(spark):
+    """The file, made up for the test, was half loaded once and is still broken."""
+    led = [(5, "/drop/a.json", T0, T0, 0, 0)]
+    rows = [(5, 1, 1, review, *[None] * 13) for review in (1, 2)]
+    wh = _wh(spark, write_tables(spark, [("/drop/a.json", 0, '{"rows": [["x"')], led, [(1, "Alpha")], rows))
+    (got,) = run_retry(wh, wh.landing_files(), SMALL).collect()
+    assert tuple(got) == ("/drop/a.json", 5, "failed", 0, 0, 2)
+    assert sorted(r.review_id for r in wh.reviews_log().collect()) == [1, 2]
+
+
 WRITES = ["append_file_log", "append_schools", "write_reviews", "write_stage", "write_rejects", "commit_attempt"]
 
 

@@ -61,6 +61,8 @@ def test_quarantine_is_the_same_scan_by_scan_and_at_once(spark):
     for low, high in ((nights[0], nights[7]), (nights[7], nights[-1])):  # one night is taken twice
         scans.update_quarantine(wh, table.filter(table.scan_time.between(low, high)))
     assert sorted(map(tuple, scans.quarantined_files(wh.rows("sightings")).collect())) == sorted(want)
+    kept = [(r.file_name, r.digest) for r in wh.rows("quarantined_bytes").collect()]
+    assert kept and len(kept) == len(set(kept))
 
 
 def test_rewritten_files(spark):
