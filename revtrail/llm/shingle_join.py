@@ -34,6 +34,8 @@ BANDS, ROWS = 24, 3
 LINK_AGREEMENT, SAME_AGREEMENT = 25, 47
 # A group is cut into blocks of about this many shingles.
 BLOCK_SHINGLES = 200_000
+# Sets in a block at most, on average: two blocks are compared in a matrix of sets by sets.
+BLOCK_SETS = 1_500
 MATRIX_COLUMNS = 4096
 BROADCAST_MEMBERS = 500_000
 
@@ -206,7 +208,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     members = groups.join(sets.select("set_id", "doc_id", "n_shingles"), "set_id")
     sizes = groups.join(sets.select("set_id", "n_shingles"), "set_id").groupBy("grp").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
     placed = members.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     meets = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "grp", "set_id", "doc_id", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))

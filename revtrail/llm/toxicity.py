@@ -174,7 +174,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> dict:
     known = labels.where(usable & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").cast("long")).agg(F.max("toxic").cast("int").alias("toxic"))
     some = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES), "toxicity-labels")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(some), "doc_id").select("doc_id", "toxic", "text")
-    held = stored(texts.mapInArrow(example_terms, "doc_id long, toxic int, term long, n int"), "toxicity-terms")
+    # rows that repeat an example are one example
+    rows = texts.mapInArrow(example_terms, "doc_id long, toxic int, term long, n int")
+    held = stored(rows.groupBy("doc_id", "toxic", "term").agg(F.max("n").alias("n")), "toxicity-terms")
     sizes = {r[0]: r[1] for r in some.groupBy("toxic").count().collect()}
     n1, n0 = sizes.get(1, 0), sizes.get(0, 0)
     rate = n1 / max(1, n0 + n1)
