@@ -29,7 +29,7 @@ _ADDED, _DELETED, _BASE = "added", "deleted", "baseline"
 
 def positioned(scope: Scope) -> DataFrame:
     """Present reviews with their snapshot position and neighbouring positions."""
-    idx = scope.index.select("school_id", "file_log_id", "idx", "n_snapshots")
+    idx = scope.stored_index.select("school_id", "file_log_id", "idx", "n_snapshots")
     p = join_small(scope.present.select("school_id", "file_log_id", "review_id"), idx,
                    ["school_id", "file_log_id"], limit=BROADCAST_ROW_LIMIT)
     w = Window.partitionBy("school_id", "review_id").orderBy("idx")
@@ -62,7 +62,7 @@ def change_events(scope: Scope, pos: DataFrame | None = None) -> DataFrame:
 
 def with_pairs(events: DataFrame, scope: Scope) -> DataFrame:
     """Attach the later and earlier file ids and the two id counts to events."""
-    idx = scope.index.select("school_id", "idx", "file_log_id", "prev_file_log_id", "n_ids", "prev_n_ids")
+    idx = scope.stored_index.select("school_id", "idx", "file_log_id", "prev_file_log_id", "n_ids", "prev_n_ids")
     return join_small(events, idx, ["school_id", "idx"], limit=BROADCAST_ROW_LIMIT)
 
 
@@ -111,7 +111,7 @@ def gated_changes_audit(scope: Scope) -> DataFrame:
         F.sum(F.when(F.col("kind") == _ADDED, 1).otherwise(0)).alias("n_added"),
         F.sum(F.when(F.col("kind") == _DELETED, 1).otherwise(0)).alias("n_deleted"),
     )
-    pairs = scope.index.filter(F.col("idx") > 1)
+    pairs = scope.stored_index.filter(F.col("idx") > 1)
     out = pairs.join(counts, ["school_id", "idx"], "left")
     fell = F.col("n_ids") < F.col("prev_n_ids")
     return out.select(
@@ -121,9 +121,9 @@ def gated_changes_audit(scope: Scope) -> DataFrame:
     )
 
 
-def count_drops(scope: Scope) -> DataFrame:
+def count_drops(index: DataFrame) -> DataFrame:
     """One numbered row per strict fall in a school's id count between snapshots."""
-    drops = scope.index.filter(F.col("n_ids") < F.col("prev_n_ids")).select(
+    drops = index.filter(F.col("n_ids") < F.col("prev_n_ids")).select(
         "school_id",
         F.col("prev_file_log_id").alias("first_file_log_id"),
         F.col("file_log_id").alias("second_file_log_id"),
@@ -137,7 +137,7 @@ def count_drops(scope: Scope) -> DataFrame:
 
 def missing_reviews(scope: Scope, drops: DataFrame | None = None) -> DataFrame:
     """For each count drop, the lost reviews with text and ratings from the earlier file."""
-    drops = count_drops(scope) if drops is None else drops
+    drops = count_drops(scope.stored_index) if drops is None else drops
     lost = deleted_reviews(scope)
     lost = join_small(
         lost,
@@ -184,7 +184,7 @@ def differences_report(scope: Scope, schools: DataFrame, gated: bool = True) ->
     ``gated=False`` gives the full variant, listing both additions and deletions.
     """
     lists = report_lists(scope, gated)
-    out = scope.index.select("school_id", "file_log_id", "total_reviews").join(
+    out = scope.stored_index.select("school_id", "file_log_id", "total_reviews").join(
         lists, ["school_id", "file_log_id"], "left")
     out = join_small(out, scope.eligible.select("file_log_id", "received_time"), "file_log_id")
     out = join_small(out, schools.select("school_id", "school_name"), "school_id")

@@ -41,7 +41,7 @@ def review_edits(scope: Scope) -> DataFrame:
     One shuffle: rows are partitioned by (school, review) and ordered by snapshot
     position; stored copies within a file are dropped in the same window.
     """
-    idx = scope.index.select("school_id", "file_log_id", "idx")
+    idx = scope.stored_index.select("school_id", "file_log_id", "idx")
     rows = scope.history.select("school_id", "file_log_id", "review_id", "stage_id", *EDITABLE_COLUMNS)
     rows = join_small(rows, idx, ["school_id", "file_log_id"], limit=BROADCAST_ROW_LIMIT)
     w = Window.partitionBy("school_id", "review_id").orderBy("idx", "stage_id")
@@ -77,7 +77,7 @@ def school_activity_summary(scope: Scope, schools: DataFrame) -> DataFrame:
 
 def last_snapshot_rows(scope: Scope) -> DataFrame:
     """History rows of each school's last snapshot in the window."""
-    last = scope.index.filter(F.col("idx") == F.col("n_snapshots")).select("school_id", "file_log_id")
+    last = scope.stored_index.filter(F.col("idx") == F.col("n_snapshots")).select("school_id", "file_log_id")
     return join_small(scope.history, last, ["school_id", "file_log_id"], "left_semi", limit=BROADCAST_ROW_LIMIT)
 
 
@@ -126,7 +126,7 @@ def rating_drift(scope: Scope) -> DataFrame:
     per_review = scope.history.groupBy("school_id", "file_log_id", "review_id").agg(
         F.min("rate_overall_experience").alias("_rate"))
     means = per_review.groupBy("school_id", "file_log_id").agg(F.avg("_rate").alias("avg_overall"))
-    idx = scope.index.select("school_id", "file_log_id", "idx")
+    idx = scope.stored_index.select("school_id", "file_log_id", "idx")
     snaps = idx.join(means, ["school_id", "file_log_id"], "left")
     # one row per school snapshot: a small table, windowed per school
     w = Window.partitionBy("school_id").orderBy("idx")

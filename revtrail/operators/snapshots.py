@@ -10,13 +10,14 @@ order - not by received time.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtrail.functions.columns import ts_ntz
-from revtrail.session import join_small
+from revtrail.session import cut_lineage, join_small
 
 
 def eligible_snapshots(file_log: DataFrame, as_of: dt.datetime, window_months: int = 12) -> DataFrame:
@@ -108,6 +109,12 @@ class Scope:
         if persist:
             self.index = self.index.persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def stored_index(self) -> DataFrame:
+        """The index, written once to the shared folder. Counting it and joining it
+        several times then costs no further pass over the history."""
+        return cut_lineage(self.index)
+
     def release(self) -> None:
         """Drop what ``persist`` has kept."""
         self.index.unpersist()

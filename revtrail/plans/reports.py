@@ -101,7 +101,7 @@ def baseline_snapshots(spark: SparkSession, tables_dir: str, s: RunSettings = DE
 
 def count_drops(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
     """Numbered falls in a school's review count between snapshots."""
-    return changes.count_drops(_scope(SourceTables(spark, tables_dir), s))
+    return changes.count_drops(_scope(SourceTables(spark, tables_dir), s).index)
 
 
 def missing_reviews(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:

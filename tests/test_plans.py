@@ -38,3 +38,9 @@ def test_history_read_with_id_columns_only(spark, job):
         assert "GreaterThanOrEqual(file_log_id," in scan and "LessThanOrEqual(file_log_id," in scan
     for scan in _scans(plan, "file_log"):
         assert "EqualTo(enabled,1)" in scan
+
+
+@pytest.mark.parametrize("job", ["differences", "full_differences", "review_changes", "deleted_reviews", "returning_reviews"])
+def test_history_is_read_once_beside_the_index(spark, job):
+    """The snapshot index is stored, so a plan reads the history for its reviews only."""
+    assert len(_scans(_plan(getattr(reports, job)(spark, tables_dir("sf0.01"))), "reviews_log")) == 1
