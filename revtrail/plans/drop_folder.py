@@ -25,13 +25,13 @@ from revtrail.sources import landing as drop
 from revtrail.sources.tables import SourceTables, new_token
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, tables_dir: str, with_rows: bool = False) -> DataFrame:
     t = SourceTables(spark, tables_dir)
-    return drop.parse_documents(drop.json_files(t.landing_files()), spark.sparkContext.defaultParallelism)
+    return drop.parse_documents(drop.json_files(t.landing_files()), spark.sparkContext.defaultParallelism, with_rows)
 
 
 def _pages(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
-    rows = drop.explode_snapshot_rows(_parsed(spark, tables_dir))
+    rows = drop.explode_snapshot_rows(_parsed(spark, tables_dir, with_rows=True))
     return drop.project_cells(rows, blurb_length=s.blurb_length)
 
 
@@ -45,7 +45,7 @@ def _new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _new_pages(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT) -> DataFrame:
     """Pages of readable new files, with file name, id and first-appearance order."""
     keyed = _new_files(spark, tables_dir)
-    parsed = drop.parse_documents(keyed, spark.sparkContext.defaultParallelism)
+    parsed = drop.parse_documents(keyed, spark.sparkContext.defaultParallelism, with_rows=True)
     rows = drop.explode_snapshot_rows(parsed, keys=["file_name", "file_log_id"])
     pages = drop.project_cells(rows, keys=["file_name", "file_log_id"], blurb_length=s.blurb_length)
     return pages.withColumn("order", F.struct("file_log_id", "position"))
@@ -81,7 +81,7 @@ def corrupt_files(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT
 
 def explode_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per element of each readable file's rows."""
-    return drop.explode_snapshot_rows(_parsed(spark, tables_dir))
+    return drop.explode_snapshot_rows(_parsed(spark, tables_dir, with_rows=True))
 
 
 def project_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def preview_snapshot(spark: SparkSession, tables_dir: str, school_id: int = 1, s
     t = SourceTables(spark, tables_dir)
     name = t.schools().filter(F.col("school_id") == school_id).select("school_name").collect()
     school = name[0][0] if name else None
-    pages = drop.preview_snapshot(_parsed(spark, tables_dir), school, s.preview_length)
+    pages = drop.preview_snapshot(_parsed(spark, tables_dir, with_rows=True), school, s.preview_length)
     return pages if school is not None else pages.limit(0)
 
 
@@ -183,7 +183,7 @@ def stage_snapshots(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAU
     wh = _warehouse(spark, tables_dir, "stage")
     keyed = _new_files(spark, tables_dir)
     ids = [int(r[0]) for r in keyed.select("file_log_id").collect()]
-    parsed = drop.parse_documents(keyed, spark.sparkContext.defaultParallelism)
+    parsed = drop.parse_documents(keyed, spark.sparkContext.defaultParallelism, with_rows=True)
     pages = cut_lineage(_ordered_pages(parsed, wh.last_stage_id(excluding=ids), s.blurb_length)
                         .withColumn("loaded_reviews", F.lit(0).cast("bigint")))
     attempt = new_token()

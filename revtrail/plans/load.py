@@ -16,7 +16,6 @@ re-read and re-parse the snapshot files.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +37,7 @@ def _ordered_pages(parsed: DataFrame, last_stage_id: int, blurb_length: int) ->
     each file's offset is the running total of earlier files' row counts, computed on
     the small per-file table.
     """
-    files = parsed.filter(F.col("parse_ok")).select("file_log_id", "row_count")
+    files = drop.parsed_files(parsed).filter(F.col("parse_ok")).select("file_log_id", "row_count")
     w = Window.orderBy("file_log_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file_log_id", F.coalesce(F.sum("row_count").over(w), F.lit(0)).alias("_offset"))
     rows = drop.explode_snapshot_rows(parsed, keys=["file_log_id"])
@@ -69,12 +68,12 @@ def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT,
     # 1. registration
     warehouse.append_file_log(ledger.register_files(keyed, s.run_time), settled=False)
 
-    # 2. parse (persisted: it feeds the stage rows and the per-file outcome), stage rows
+    # 2. parse, and store what it gives once: it feeds the stage rows and the per-file outcome
     # about one file per task: a task then holds one document, not a batch of them
     files = join_small(source.select("file_name", "content"), keyed, "file_name", "inner", limit=100_000)
-    parsed = drop.parse_documents(files, partitions=len(ids)).persist(StorageLevel.MEMORY_AND_DISK)
-    last_stage = warehouse.last_stage_id(excluding=ids)
-    pages = cut_lineage(_ordered_pages(parsed, last_stage, s.blurb_length))
+    documents = cut_lineage(drop.parse_documents(files, partitions=len(ids), with_rows=True))
+    parsed = cut_lineage(drop.parsed_files(documents))
+    pages = _ordered_pages(documents, warehouse.last_stage_id(excluding=ids), s.blurb_length)
 
     # 3. schools: insert unseen names (first spelling in file-id then position order)
     named = pages.filter(F.col("school_name").isNotNull()).withColumn(
@@ -130,7 +129,6 @@ def load_files(warehouse: Warehouse, keyed: DataFrame, s: RunSettings = DEFAULT,
         "file_log_id", "file_name", ts_ntz(s.run_time).alias("processed_date"),
         F.col("last_write_time").alias("received_time"), "status", "enabled")
     warehouse.append_file_log(done, settled=True)
-    parsed.unpersist()
     return outcome
 
 

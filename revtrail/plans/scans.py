@@ -77,7 +77,7 @@ def rewritten_file_changes(spark: SparkSession, tables_dir: str, s: RunSettings
     anew = cut_lineage(join_small(drop.json_files(t.landing_files()).select("file_name", "last_write_time"), loads, "file_name")
                        .filter("last_write_time > received_time").select("file_name", "file_log_id"))
     parsed = drop.parse_documents(join_small(t.landing_files().select("file_name", "content"), anew, "file_name"),
-                                  spark.sparkContext.defaultParallelism)
+                                  spark.sparkContext.defaultParallelism, with_rows=True)
     parsed = cut_lineage(parsed.filter("parse_ok"))
     pages = drop.project_cells(drop.explode_snapshot_rows(parsed, keys=["file_log_id"]), keys=["file_log_id"])
     fit = pages.filter(F.char_length("school_name") <= s.max_name_length).withColumn("school_key", name_key("school_name"))
@@ -85,7 +85,7 @@ def rewritten_file_changes(spark: SparkSession, tables_dir: str, s: RunSettings
     accepted = enforce_review_keys(records, ["file_log_id", "school_key"]).filter("accepted")
     key = ["file_log_id", "school_key", "review_id"]
     new = records.join(accepted, ["file_log_id", "school_key", "position"], "left_semi").select(*key, F.struct(*EDITABLE_COLUMNS).alias("new"))
-    stored = join_small(t.reviews_log(), parsed.select("file_log_id"), "file_log_id", "left_semi")
+    stored = join_small(t.reviews_log(), drop.parsed_files(parsed).select("file_log_id"), "file_log_id", "left_semi")
     names = t.schools().select("school_id", name_key("school_name").alias("school_key"))
     old = join_small(stored, names, "school_id", "left").select(*key, F.struct(*EDITABLE_COLUMNS).alias("old")).dropDuplicates(key)
     differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in EDITABLE_COLUMNS]))

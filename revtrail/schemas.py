@@ -107,7 +107,8 @@ PARSED_DOCUMENT = _s(
     ("parse_ok", BooleanType()),
     ("blank", BooleanType()),
     ("row_count", LongType()),
-    ("rows", ArrayType(ArrayType(StringType()))),
+    ("position", LongType()),
+    ("cells", ArrayType(StringType())),
 )
 
 REVIEW_DIFFERENCES = _s(

@@ -6,12 +6,15 @@ from __future__ import annotations
 import json
 
 import duckdb
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from revtrail.functions.review_html import parse_reviews
-from revtrail.functions.snapshot_json import parse_snapshot
+from revtrail.functions.snapshot_json import parse_snapshot, parse_snapshot_batches
 from revtrail.plans import drop_folder, report_sql
 from tests.conftest import assert_same, tables_dir
+from tests.helpers import page, snapshot
 
 
 def _landing(folder):
@@ -93,6 +96,27 @@ def test_parse_snapshot_cases():
     assert rows == [["a", "4.50", "7", "true", None, None, None], None, None]
 
 
+@pytest.mark.parametrize("piece", [1, 2, 5, 1000])
+def test_documents_are_read_in_pieces(piece):
+    # made-up documents: numbers and characters that are cut by the pieces, names that are repeated
+    good = '{"a": {"rows": [1]}, "rows": [["x"]], "rows" : [["é…😀", -12.50e+1, true], null, [10]] , "b": 1}\n'
+    assert parse_snapshot(good, piece) == (True, False, 3, [["é…😀", "-12.50e+1", "true"], None, ["10"]])
+    assert parse_snapshot('{"rows": [["x"]], "rows": null}', piece) == (True, False, 0, [])
+    for bad in ('{"rows": [["x"],]}', '{"rows": [["x"]]} x', '{"rows": [["x"]]', '{"rows": [NaN]}', "{rows: 1}"):
+        assert parse_snapshot(bad, piece) == (False, False, None, None)
+
+
+def test_rows_of_a_large_file_leave_in_small_batches():
+    text = snapshot([page("Alpha", []) + ["x" * 1_000_000]] * 20)
+    batch = pa.RecordBatch.from_pydict({"file_name": ["a.json", "b.json"], "content": [text, ""]})
+    out = list(parse_snapshot_batches([batch], with_rows=True))
+    assert max(b.nbytes for b in out) < len(text) / 3
+    table = pa.Table.from_batches(out)
+    assert table.column("position").to_pylist() == [None, *range(20), None]
+    assert table.filter(pc.is_null(table["position"])).select(["file_name", "parse_ok", "row_count"]).to_pylist() == [
+        {"file_name": "a.json", "parse_ok": True, "row_count": 20}, {"file_name": "b.json", "parse_ok": False, "row_count": None}]
+
+
 def test_parse_reviews_cases():
     assert parse_reviews("") == [] and parse_reviews(None) == []
     html = (  # made-up page markup for the test
