@@ -10,11 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from revtrail.functions.review_html import parse_reviews
+from revtrail.functions.review_html import extract_review_batches, parse_reviews
 from revtrail.functions.snapshot_json import parse_snapshot, parse_snapshot_batches
 from revtrail.plans import drop_folder, report_sql
 from tests.conftest import assert_same, tables_dir
-from tests.helpers import page, snapshot
+from tests.helpers import page, review_div, snapshot
 
 
 def _landing(folder):
@@ -117,6 +117,16 @@ def test_rows_of_a_large_file_leave_in_small_batches():
         {"file_name": "a.json", "parse_ok": True, "row_count": 20}, {"file_name": "b.json", "parse_ok": False, "row_count": None}]
 
 
+def test_records_of_many_pages_leave_in_small_batches():
+    html = review_div(1, body="x" * 1_000_000) + review_div(2)
+    batch = pa.RecordBatch.from_pydict({"position": list(range(20)), "html": [html] * 20})
+    out = list(extract_review_batches([batch], "html"))
+    assert max(b.nbytes for b in out) < 20 * len(html) / 3
+    table = pa.Table.from_batches(out)
+    assert table.select(["position", "ordinal", "review_id"]).to_pylist() == [
+        {"position": p, "ordinal": k, "review_id": k} for p in range(20) for k in (1, 2)]
+
+
 def test_parse_reviews_cases():
     assert parse_reviews("") == [] and parse_reviews(None) == []
     html = (  # made-up page markup for the test
