@@ -34,7 +34,7 @@ def extract_reviews(pages: DataFrame, keys: list[str], html_col: str = "reviews_
 
 def register_review_table_function(spark: SparkSession, name: str = TABLE_FUNCTION_NAME) -> str:
     """Register the extraction as a SQL table function, ``LATERAL name(html)``."""
-    fn = udtf(ReviewsTableFunction, returnType=StructType(RECORD_FIELDS), useArrow=True)
+    fn = udtf(ReviewsTableFunction, returnType=StructType(RECORD_FIELDS), useArrow=False)
     spark.udtf.register(name, fn)
     return name
 
