@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from revtrail import schemas
 from revtrail.functions.columns import json_named, name_key, utf8_text
-from revtrail.functions.snapshot_json import parse_snapshot_batches
+from revtrail.functions.snapshot_json import PIECE, parse_snapshot_batches
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +44,14 @@ def json_files(landing: DataFrame, needle: str = ".json") -> DataFrame:
     return landing.filter(json_named("file_name", needle))
 
 
+def in_pieces(landing: DataFrame, size: int = PIECE) -> DataFrame:
+    """``landing`` with the content of a large file cut into several rows, one after the
+    other, as bytes; ``more`` is true in all but a file's last row."""
+    last = F.floor(F.coalesce(F.octet_length("content"), F.lit(0)) / size).cast("int")
+    cut = landing.withColumn("content", F.col("content").cast("binary")).withColumn("_piece", F.explode(F.sequence(F.lit(0), last)))
+    return cut.withColumns({"content": F.substring("content", F.col("_piece") * size + 1, F.lit(size)), "more": F.col("_piece") < last}).drop("_piece")
+
+
 def parse_documents(landing: DataFrame, partitions: int | None = None, with_rows: bool = False) -> DataFrame:
     """Parse each file's content as one snapshot document.
 
@@ -52,13 +60,13 @@ def parse_documents(landing: DataFrame, partitions: int | None = None, with_rows
     ``with_rows`` every element of a readable file's rows follows as a row of its own, with
     its 0-based ``position`` and its ``cells`` as text; a file's own row has no position.
     Files are spread over ``partitions`` tasks by name first, since a stored landing table
-    may hold many files in one split.
+    may hold many files in one split. They reach the tasks' Python in pieces.
     """
     if partitions:
         landing = landing.repartition(partitions, "file_name")
     out_schema = StructType([f for f in landing.schema.fields if f.name != "content"]
                             + schemas.PARSED_DOCUMENT.fields)
-    return landing.mapInArrow(partial(parse_snapshot_batches, content_col="content", with_rows=with_rows), out_schema)
+    return in_pieces(landing).mapInArrow(partial(parse_snapshot_batches, content_col="content", with_rows=with_rows), out_schema)
 
 
 def parsed_files(parsed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from revtrail.functions.review_html import extract_review_batches, parse_reviews
 from revtrail.functions.snapshot_json import parse_snapshot, parse_snapshot_batches
 from revtrail.plans import drop_folder, report_sql
+from revtrail.sources import landing as drop
 from tests.conftest import assert_same, tables_dir
 from tests.helpers import page, review_div, snapshot
 
@@ -117,6 +118,16 @@ def test_rows_of_a_large_file_leave_in_small_batches():
         {"file_name": "a.json", "parse_ok": True, "row_count": 20}, {"file_name": "b.json", "parse_ok": False, "row_count": None}]
 
 
+def test_large_files_reach_python_in_pieces(spark):
+    text = snapshot([page("Älpha", []) + ["é" * 700]] * 3)
+    files = spark.createDataFrame([("a", text), ("b", ""), ("c", None), ("d", "x" * 200)], "file_name string, content string")
+    cut = drop.in_pieces(files.coalesce(1), size=100).toArrow()
+    assert max(len(c or b"") for c in cut["content"].to_pylist()) == 100
+    out = pa.Table.from_batches(parse_snapshot_batches(iter(cut.to_batches(max_chunksize=7)), with_rows=True))
+    whole = pa.Table.from_batches(parse_snapshot_batches(iter(files.coalesce(1).toArrow().to_batches()), with_rows=True))
+    assert out.equals(whole) and out.filter(pc.is_null(out["position"]))["parse_ok"].to_pylist() == [True, False, False, False]
+
+
 def test_records_of_many_pages_leave_in_small_batches():
     html = review_div(1, body="x" * 1_000_000) + review_div(2)
     batch = pa.RecordBatch.from_pydict({"position": list(range(20)), "html": [html] * 20})
