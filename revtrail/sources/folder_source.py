@@ -18,7 +18,7 @@ import os
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,17 +130,23 @@ class DropFolderSource(DataSource):
         return FolderStreamReader(self.options["path"], self.options["journal"])
 
 
-@F.pandas_udf(BinaryType())
-def file_bytes(paths: pd.Series) -> pd.Series:
-    """The files' bytes; null for a file that is gone."""
-    def read(path: str) -> bytes | None:
-        try:
-            with open(path, "rb") as file:
-                return file.read()
-        except FileNotFoundError:
-            return None
+def read_file(path: str) -> pa.Array:
+    """A file's bytes as the only value, without another copy; null for a file that is gone."""
+    try:
+        with open(path, "rb") as file:
+            data = file.read()
+    except FileNotFoundError:
+        return pa.nulls(1, pa.binary())
+    ends = pa.array([0, len(data)], pa.int32())
+    return pa.Array.from_buffers(pa.binary(), 1, [None, ends.buffers()[1], pa.py_buffer(data)])
 
-    return paths.map(read)
+
+@F.arrow_udf(BinaryType())
+def file_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The files' bytes, which leave file by file, so that a task holds only one."""
+    for paths in batches:
+        for path in paths:
+            yield read_file(path.as_py())
 
 
 def with_content(listed: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ import datetime as dt
 import os
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from revtrail.plans.nightly import run_nights
 from revtrail.settings import DEFAULT
-from revtrail.sources.folder_source import listed_files, with_content
+from revtrail.sources.folder_source import file_bytes, listed_files, with_content
 from revtrail.sources.tables import Warehouse
 from revtrail.streaming.ingest import start_folder_ingest
 from tests.helpers import page, snapshot
@@ -40,6 +41,13 @@ def test_listing_holds_every_file(spark, tmp_path):
         "a b#%20.json": (0, len(ALPHA), ALPHA.decode()), "_hidden.json": (1, 2, "{}"), ".dot.json": (2, 0, ""), "empty.json": (3, 0, ""), "latin.json": (4, 1, "�")}
 
 
+def test_bytes_leave_file_by_file(tmp_path):
+    put(tmp_path, "a.json", ALPHA, 1)
+    put(tmp_path, "b.json", b"", 2)
+    paths = pa.array([str(tmp_path / name) for name in ("a.json", "gone.json", "b.json")])
+    assert [part.to_pylist() for part in file_bytes.func(iter([paths]))] == [[ALPHA], [None], [b""]]
+
+
 def test_folder_stream_takes_each_name_once_across_restarts(spark, tmp_path):
     folder = tmp_path / "drop"
     folder.mkdir()
