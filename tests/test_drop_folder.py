@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from revtrail.functions.review_html import extract_review_batches, parse_reviews
+from revtrail.functions.review_html import _parse_any, _parse_plain, extract_review_batches, parse_reviews
 from revtrail.functions.snapshot_json import parse_snapshot, parse_snapshot_batches
 from revtrail.plans import drop_folder, report_sql
 from revtrail.sources import landing as drop
@@ -160,6 +160,19 @@ def test_parse_reviews_cases():
     assert recs[2][1] is None and recs[2][3] == "Ana"
 
 
+def test_plain_markup_gives_the_same_elements_as_the_standard_parser():
+    def outline(node):
+        texts = "".join(c if isinstance(c, str) else "<>" for c in node.children)
+        return node.tag, node.attrs, node.classes, texts, [outline(c) for c in node.children if not isinstance(c, str)]
+
+    # made-up page markup for the test
+    start = '<div class="review new" data-id="1"><h4 class="title">Caf&eacute; &amp; co</h4><br/><p>one<br>two</div>'
+    plain = [start, start + '<!-- <p> --><a href="?a=1&amp;copy=2&lt" href="b">x</a></b> &amp', '<script>a &amp; b</script>&lt;<img src="">']
+    assert all(outline(_parse_plain(html)) == outline(_parse_any(html)) for html in plain)
+    others = ["<P>", "a < b", "<a b=c>", "<!-->", "<!DOCTYPE html>", '<script>"<p>"</script>', "<title><b></title>", "<div", "</p x>"]
+    assert not any(_parse_plain(start + html) for html in others)
+
+
 def test_extract_reviews_sql_equals_dataframe(spark):
     d = tables_dir("sf0.01")
     a = sorted(map(tuple, drop_folder.extract_reviews(spark, d).collect()), key=repr)
