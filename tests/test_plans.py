@@ -9,7 +9,10 @@ import re
 
 import pytest
 
+from revtrail.operators.snapshots import Scope
 from revtrail.plans import reports
+from revtrail.settings import DEFAULT
+from revtrail.sources.tables import SourceTables
 from tests.conftest import tables_dir
 
 
@@ -44,3 +47,12 @@ def test_history_read_with_id_columns_only(spark, job):
 def test_history_is_read_once_beside_the_index(spark, job):
     """The snapshot index is stored, so a plan reads the history for its reviews only."""
     assert len(_scans(_plan(getattr(reports, job)(spark, tables_dir("sf0.01"))), "reviews_log")) == 1
+
+
+def test_kept_scope_reads_no_history_and_no_cache(spark):
+    """Shuffles of a cached table keep their full number of partitions, however few rows they hold."""
+    tables = SourceTables(spark, tables_dir("sf0.01"))
+    scope = Scope(tables.file_log(), tables.reviews_log(), DEFAULT.as_of, DEFAULT.window_months, persist=True)
+    for kept in (scope.present, scope.index):
+        plan = _plan(kept)
+        assert "InMemoryTableScan" not in plan and not _scans(plan, "reviews_log")
